@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributary.functions.columns import cents, taxed_amount, utc_day
+from tributary.functions.columns import AMOUNT_DECIMAL, cents, taxed_amount, utc_day
 from tributary.operators.temporal import DEFAULT_BUCKET_MS, asof_join, latest_per_key
 from tributary.sources.feeds import keyed
 
@@ -108,8 +108,10 @@ def orders_daily_revenue(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_orders"),
         F.count("amount_after_tax").alias("n_priced"),
         F.sum(cents("amount_after_tax")).alias("_rev"),
-        F.sum(F.when(priced, F.col("amount_after_tax").cast("decimal(38,2)")
-                     - F.col("amount_before_tax").cast("decimal(38,15)"))).alias("_tax"),
+        # decimal(20,2) - decimal(25,15) is exact at scale 15; wider inputs
+        # would make Spark trim the scale of the difference.
+        F.sum(F.when(priced, F.col("amount_after_tax").cast("decimal(20,2)")
+                     - F.col("amount_before_tax").cast(AMOUNT_DECIMAL))).alias("_tax"),
     )
     return out.select(
         "country_code", "day", "n_orders", "n_priced",

@@ -105,7 +105,7 @@ WHERE p.seq NOT IN (SELECT seq FROM imm)
 DEDUP_EARLY_PRICES_SQL = f"""
 WITH {_KEYED},
 e AS (SELECT * FROM p WHERE p.seq NOT IN (SELECT seq FROM imm))
-SELECT product_id, created_at, arg_max(amount, seq) AS amount, max(seq) AS seq
+SELECT product_id, created_at, arg_max_null(amount, seq) AS amount, max(seq) AS seq
 FROM e GROUP BY product_id, created_at
 """
 
