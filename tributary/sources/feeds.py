@@ -37,16 +37,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
 
 
-def read_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read a folder of a feed's files as a stream, with its fixed schema.
-
-    ``max_files`` bounds how many new files one micro-batch takes.
-    """
+def read_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None,
+                file_glob: str | None = None) -> DataFrame:
+    """Read a folder of a feed's parquet files as a stream, with its fixed
+    schema.  ``file_glob`` keeps only matching file names (a folder may hold
+    several tables); ``max_files`` bounds how many new files one micro-batch
+    takes, which paces the stream."""
     configure(spark)
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    return reader.parquet(folder)
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A table of the tables folder as a stream: the file ``<name>.parquet``
+    and any later files ``<name>-<part>.parquet`` that land beside it, taken
+    in arrival order."""
+    return read_stream(spark, tables_dir, name, max_files, file_glob=f"{name}[.-]*parquet")
 
 
 def invalid_reason(feed: str) -> Column:
