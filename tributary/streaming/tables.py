@@ -137,24 +137,29 @@ def price_history_merge(spark: SparkSession, tables_dir: str, run_id: str | None
     return spark.read.parquet(table).select("seq", "product_id", "amount", "created_at", "day")
 
 
-def merge_catalog(spark: SparkSession, batch: DataFrame, table: str, buckets: int = CATALOG_BUCKETS) -> None:
-    """Merge product versions into a catalog keyed by product_id: a version
-    replaces the entry only if its seq is larger.  Only the hash buckets the
-    batch touches are read and rewritten."""
-    bucket = F.pmod(F.xxhash64("product_id"), F.lit(buckets)).cast("int")
-    st = F.struct("seq", "name", "created_at")
-    latest = batch.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.max(st).alias("_v"))
-    latest = latest.withColumn("bucket", bucket)
+def merge_latest(spark: SparkSession, rows: DataFrame, table: str, key: str, order: list[str], values: list[str],
+                 buckets: int = CATALOG_BUCKETS) -> None:
+    """Merge rows into a table with one row per ``key``: the row with the
+    largest ``order`` wins, so replays and late arrivals never roll a key
+    back.  Only the hash buckets the rows touch are read and rewritten."""
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    st = F.struct(*order, *values)
+    latest = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(st).alias("_v")).withColumn("bucket", bucket)
     if _exists(spark, table):
         touched = [r["bucket"] for r in latest.select("bucket").distinct().collect()]
         old = spark.read.parquet(table).where(F.col("bucket").isin(touched)).select(
-            "product_id", F.struct("seq", "name", "created_at").alias("_v"), "bucket")
-        latest = latest.unionByName(old).groupBy("product_id", "bucket").agg(F.max("_v").alias("_v"))
-    merged = latest.select("product_id", F.col("_v.name").alias("name"), F.col("_v.created_at").alias("created_at"),
-                           F.col("_v.seq").alias("seq"), "bucket").checkpoint()
+            key, F.struct(*order, *values).alias("_v"), "bucket")
+        latest = latest.unionByName(old).groupBy(key, "bucket").agg(F.max("_v").alias("_v"))
+    merged = latest.select(key, *[F.col(f"_v.{c}").alias(c) for c in [*order, *values]], "bucket").checkpoint()
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
 
 
+def merge_catalog(spark: SparkSession, batch: DataFrame, table: str, buckets: int = CATALOG_BUCKETS) -> None:
+    """Merge product versions into a catalog keyed by product_id: a version
+    replaces the entry only if its seq is larger."""
+    merge_latest(spark, batch, table, "product_id", ["seq"], ["name", "created_at"], buckets)
+
+
 def catalog_upsert(spark: SparkSession, tables_dir: str, run_id: str | None = None,
                    max_files: int | None = None) -> DataFrame:
     """A current product catalog table merged from the product stream."""
