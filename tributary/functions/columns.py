@@ -92,3 +92,14 @@ def cents(c: str | Column) -> Column:
 
 def struct_of(*names: str) -> Column:
     return F.struct(*[F.col(n) for n in names])
+
+
+def keep_where(df, condition: Column, cols: list[str | Column]):
+    """Rows of ``df`` where ``condition`` holds, with ``cols``.
+
+    Written as an explode of a zero-or-one element array instead of a filter:
+    a filter on a computed column is pushed below the projection that computes
+    it, and an expensive expression (a JSON parse, a regular-expression split)
+    would then run once per reference instead of once per row."""
+    row = F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols])
+    return df.select(F.explode(F.when(condition, F.array(row))).alias("_kept")).select("_kept.*")

@@ -23,26 +23,33 @@ def parse_lines(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(points, quarantine).  A line is trimmed of surrounding white space,
     split on runs of white space and valid when it has exactly a path, a
     finite number and epoch seconds.  Quarantined lines keep their text and a
-    reason."""
+    reason.
+
+    Each step is its own named column, and rows are kept by exploding a
+    zero-or-one element array rather than by a filter: a filter on the
+    computed reason would be pushed below the projections and run the split
+    and the regular expressions once per reference instead of once per line."""
     trimmed = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
     tokens = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"\s+"))
     t = log.select("*", tokens.alias("_tok"))
-    n = F.size("_tok")
-    raw_value, raw_time = F.col("_tok")[1], F.col("_tok")[2]
-    value = F.when(raw_value.rlike(NUMBER_PATTERN), raw_value.cast("double"))
+    t = t.select("*", F.size("_tok").alias("_n"), F.get("_tok", 0).alias("_path"),
+                 F.get("_tok", 1).alias("_raw_value"), F.get("_tok", 2).alias("_raw_time"))
+    t = t.select("*", F.when(F.col("_raw_value").rlike(NUMBER_PATTERN), F.col("_raw_value").cast("double"))
+                 .alias("_value"), F.col("_raw_time").rlike(SECONDS_PATTERN).alias("_time_ok"))
+    value = F.col("_value")
     finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
     reason = (
-        F.when(n == 0, "empty")
-        .when(n != 3, "token_count")
+        F.when(F.col("_n") == 0, "empty")
+        .when(F.col("_n") != 3, "token_count")
         .when(~finite, "bad_value")
-        .when(~raw_time.rlike(SECONDS_PATTERN), "bad_time")
+        .when(~F.col("_time_ok"), "bad_time")
     )
     t = t.withColumn("_reason", reason)
-    points = t.where(F.col("_reason").isNull()).select(
-        F.col("_tok")[0].alias("path"), value.alias("value"), raw_time.cast("long").alias("epoch_s"),
-        "received_at", "sender")
-    quarantine = t.where(F.col("_reason").isNotNull()).select("line", "received_at", "sender",
-                                                             F.col("_reason").alias("reason"))
+    point = F.struct(F.col("_path").alias("path"), value.alias("value"),
+                     F.col("_raw_time").cast("long").alias("epoch_s"), "received_at", "sender")
+    bad = F.struct("line", "received_at", "sender", F.col("_reason").alias("reason"))
+    points = t.select(F.explode(F.when(F.col("_reason").isNull(), F.array(point))).alias("_p")).select("_p.*")
+    quarantine = t.select(F.explode(F.when(F.col("_reason").isNotNull(), F.array(bad))).alias("_q")).select("_q.*")
     return points, quarantine
 
 

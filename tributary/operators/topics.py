@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributary.functions.columns import timestamp_ms, utc_day, utc_hour
+from tributary.functions.columns import keep_where, timestamp_ms, utc_day, utc_hour
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -116,11 +116,11 @@ def decode_feed_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
         return F.lit(None)
 
     is_delete = null_value & deletable
-    good = r.where(F.col("_reason").isNull())
     cols = [F.when(is_delete, deleted(c)).otherwise(typed(c)).cast(TYPED_SPARK[c]).alias(c) for c in TYPED_COLUMNS]
-    typed_rows = good.select("topic", "partition", "offset", *cols, is_delete.alias("is_delete"))
-    quarantine = r.where(F.col("_reason").isNotNull()).select(
-        "topic", "partition", "offset", F.col("value").alias("raw_value"), F.col("_reason").alias("reason"))
+    typed_rows = keep_where(r, F.col("_reason").isNull(),
+                            ["topic", "partition", "offset", *cols, is_delete.alias("is_delete")])
+    quarantine = keep_where(r, F.col("_reason").isNotNull(), [
+        "topic", "partition", "offset", F.col("value").alias("raw_value"), F.col("_reason").alias("reason")])
     return typed_rows, quarantine
 
 
@@ -195,11 +195,11 @@ def partition_skew(records: DataFrame) -> DataFrame:
 def with_lag(records: DataFrame) -> DataFrame:
     """Messages whose value is a JSON object with an integer created_at, with
     ``lag_ms`` = message timestamp minus created_at."""
-    v = parsed()
-    created = F.when(is_object(v), typed_field(v, "created_at", "integer"))
-    r = records.select("topic", "timestamp", created.alias("_created"))
-    r = r.where(F.col("_created").isNotNull())
-    return r.select("topic", "timestamp", (timestamp_ms("timestamp") - F.col("_created")).alias("lag_ms"))
+    r = records.select("topic", "timestamp", parsed().alias("_v"))
+    v = F.col("_v")
+    r = r.select("topic", "timestamp", F.when(is_object(v), typed_field(v, "created_at", "integer")).alias("_created"))
+    return keep_where(r, F.col("_created").isNotNull(), [
+        "topic", "timestamp", (timestamp_ms("timestamp") - F.col("_created")).alias("lag_ms")])
 
 
 def lag_stats(records: DataFrame) -> DataFrame:
