@@ -130,14 +130,19 @@ def top_products_per_country(ledger: DataFrame, k: int = 3) -> DataFrame:
         "country_code", F.col("rank").cast("int"), "product_id", "total_amount")
 
 
-def country_price_list(catalog: DataFrame, latest_prices: DataFrame, tax_rates: DataFrame) -> DataFrame:
+def country_price_list(catalog: DataFrame, latest_prices: DataFrame, tax_rates: DataFrame,
+                       max_broadcast_rows: int = RATE_BROADCAST_MAX_ROWS) -> DataFrame:
     """Every catalog product's current price in every country with a current
-    rate, taxed.  The rate side has one row per country (bounded by the set
-    of countries), so it is broadcast to the products."""
+    rate, taxed.  The list is by definition products times countries; the
+    rate side has one row per country, so once its size is checked it is
+    broadcast to the products and the products are never shuffled for it."""
     rates = latest_per_key(tax_rates, ["country_code"], ["created_at", "seq"], ["amount"])
+    rates = rates.select("country_code", F.col("amount").alias("tax_rate"))
+    if rates.count() <= max_broadcast_rows:
+        rates = F.broadcast(rates)
     items = catalog.select("product_id", "name").join(
         latest_prices.select("product_id", F.col("amount").alias("amount_before_tax")), "product_id")
-    out = items.crossJoin(F.broadcast(rates.select("country_code", F.col("amount").alias("tax_rate"))))
+    out = items.crossJoin(rates)
     return out.select(
         "product_id", "name", "country_code", "amount_before_tax", "tax_rate",
         taxed_amount("amount_before_tax", "tax_rate"),

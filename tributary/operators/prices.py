@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.functions.columns import MS_PER_DAY, MS_PER_HOUR, floor_to, utc_day, utc_hour
-from tributary.operators.temporal import DEFAULT_BUCKET_MS, neighbour
+from tributary.operators.temporal import DEFAULT_BUCKET_MS, asof_join, neighbour
 
 
 def price_changes(prices: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
@@ -83,17 +83,23 @@ def outliers(prices: DataFrame, k: float = 4.0, min_prices: int = 10) -> DataFra
                     ((F.col("amount") - F.col("mean_amount")) / F.col("sd_amount")).alias("z"))
 
 
-def update_sessions(prices: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
+def update_sessions(prices: DataFrame, gap_ms: int = 1_800_000, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Sessions of price activity per product: a price less than ``gap_ms``
-    after the previous one continues the session.  Uses Spark's session
-    windows, which merge sessions within each map partition before the
-    shuffle."""
-    win = F.session_window(F.timestamp_millis("created_at"), f"{gap_ms} milliseconds")
-    out = prices.groupBy("product_id", win.alias("_s")).agg(
-        F.min("created_at").alias("session_start"), F.max("created_at").alias("session_end"),
-        F.count(F.lit(1)).alias("n"), F.min("amount").alias("min_amount"), F.max("amount").alias("max_amount"),
-    )
-    return out.drop("_s")
+    after the previous one continues the session.
+
+    Built from skew-safe pieces rather than one window per product: the
+    bucketed previous-row scan marks session starts, the bucketed as-of join
+    gives every price the latest start at or before it, and the per-session
+    aggregate combines map side.  Copies of a row count once."""
+    p = prices.select("product_id", "amount", "created_at", "seq")
+    nb = neighbour(p, "product_id", [], bucket_ms=bucket_ms, name="_prev")
+    starts = nb.where(F.col("_prev").isNull() | (F.col("created_at") - F.col("_prev.created_at") >= gap_ms))
+    starts = starts.select("product_id", F.col("created_at").alias("start"), "created_at", "seq")
+    rows = nb.select("product_id", "amount", "created_at", "seq")
+    j = asof_join(rows, starts, "product_id", ["start"], bucket_ms=bucket_ms)
+    return j.groupBy("product_id", F.col("_dim.start").alias("session_start")).agg(
+        F.max("created_at").alias("session_end"), F.count(F.lit(1)).alias("n"),
+        F.min("amount").alias("min_amount"), F.max("amount").alias("max_amount"))
 
 
 # Exponentially weighted moving average -------------------------------------

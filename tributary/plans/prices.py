@@ -46,7 +46,8 @@ def price_outliers(spark: SparkSession, tables_dir: str, k: float = 4.0) -> Data
 
 def price_update_sessions(spark: SparkSession, tables_dir: str, gap_ms: int = 1_800_000) -> DataFrame:
     """Bursts of price activity per product, closed by ``gap_ms`` of silence."""
-    return ops.update_sessions(_valid(spark, tables_dir), gap_ms)
+    # Copies are removed inside the keyed scans, so no separate distinct.
+    return ops.update_sessions(_valid(spark, tables_dir, dedup=False), gap_ms)
 
 
 def price_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
