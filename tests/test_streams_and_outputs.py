@@ -165,3 +165,23 @@ def test_metrics_tap_passes_rows_unchanged(spark, sf001):
     out = outputs.metrics_tap(spark, sf001, run_id=f"tap{time.time_ns()}")
     want = enrichment.priced_products_batch(spark, sf001)
     assert sorted(map(tuple, out.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_feed_quarantine_holds_every_invalid_row(spark, data_root, tmp_path):
+    import os
+    odd = os.path.join(data_root, "odd")
+    q = str(tmp_path / "q")
+    valid = catalog.price_feed(spark, odd, quarantine_path=q)
+    raw = catalog.feeds.read_table(spark, odd, "prices")
+    bad = spark.read.parquet(q)
+    assert bad.count() == raw.where("product_id IS NULL OR amount IS NULL OR created_at IS NULL").count()
+    assert set(r["reason"] for r in bad.select("reason").distinct().collect()) <= {
+        "null_product_id", "null_amount", "null_created_at"}
+    assert valid.count() == raw.dropDuplicates(["seq"]).where(
+        "product_id IS NOT NULL AND amount IS NOT NULL AND created_at IS NOT NULL").count()
+
+
+def test_price_feed_stream_is_paced(spark, sf001):
+    s = catalog.price_feed_stream(spark, sf001, max_files=1)
+    assert s.isStreaming
+    assert "event_time" in s.columns

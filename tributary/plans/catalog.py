@@ -19,25 +19,42 @@ STALE_AT_MS = 1751241600000  # 2025-06-30 00:00 UTC
 DAY_MS = 86_400_000
 
 
-def product_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid, distinct product versions with event time."""
-    return feeds.product_feed(spark, tables_dir).select("product_id", "name", "created_at", "seq", "event_time")
+def _feed_job(spark: SparkSession, tables_dir: str, name: str, cols: list[str],
+              quarantine_path: str | None) -> DataFrame:
+    if quarantine_path:
+        feeds.quarantine(spark, tables_dir, name).write.mode("append").parquet(quarantine_path)
+    return feeds.feed(spark, tables_dir, name).select(*cols, "event_time")
 
 
-def price_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def product_feed(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Valid, distinct product versions with event time; invalid rows go to
+    ``quarantine_path`` with a reason when it is given."""
+    return _feed_job(spark, tables_dir, "products", ["product_id", "name", "created_at", "seq"], quarantine_path)
+
+
+def price_feed(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Valid, distinct price updates with event time."""
-    return feeds.price_feed(spark, tables_dir).select("product_id", "amount", "created_at", "seq", "event_time")
+    return _feed_job(spark, tables_dir, "prices", ["product_id", "amount", "created_at", "seq"], quarantine_path)
+
+
+def price_feed_stream(spark: SparkSession, tables_dir: str, max_files: int = 1) -> DataFrame:
+    """The price feed as a paced stream: valid rows with event time, at most
+    ``max_files`` new files per micro-batch.  (Redelivered copies are dropped
+    by the consuming job, which holds the state to do so.)"""
+    stream = feeds.stream_table(spark, tables_dir, "prices", max_files)
+    valid, _ = feeds.split_valid(stream, "prices")
+    return valid.withColumn("event_time", F.timestamp_millis("created_at"))
 
 
-def tax_rate_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tax_rate_feed(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Valid, distinct tax rate versions with event time."""
-    return feeds.tax_rate_feed(spark, tables_dir).select("country_code", "amount", "created_at", "seq", "event_time")
+    return _feed_job(spark, tables_dir, "tax_rates", ["country_code", "amount", "created_at", "seq"], quarantine_path)
 
 
-def purchase_request_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def purchase_request_feed(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Valid, distinct purchase requests with event time."""
-    return feeds.purchase_request_feed(spark, tables_dir).select(
-        "product_id", "country_code", "created_at", "seq", "event_time")
+    return _feed_job(spark, tables_dir, "purchase_requests", ["product_id", "country_code", "created_at", "seq"],
+                     quarantine_path)
 
 
 def catalog(versions: DataFrame) -> DataFrame:
