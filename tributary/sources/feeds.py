@@ -52,11 +52,22 @@ def read_stream(spark: SparkSession, folder: str, name: str, max_files: int | No
     return reader.parquet(folder)
 
 
+TABLE_FILES = "{name}[.-]*parquet"
+
+
+def read_table_files(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """All files of a table in the tables folder (``<name>.parquet`` and any
+    ``<name>-<part>.parquet``), as a batch DataFrame."""
+    configure(spark)
+    return (spark.read.schema(schemas.TABLES[name]).option("pathGlobFilter", TABLE_FILES.format(name=name))
+            .parquet(tables_dir))
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """A table of the tables folder as a stream: the file ``<name>.parquet``
     and any later files ``<name>-<part>.parquet`` that land beside it, taken
     in arrival order."""
-    return read_stream(spark, tables_dir, name, max_files, file_glob=f"{name}[.-]*parquet")
+    return read_stream(spark, tables_dir, name, max_files, file_glob=TABLE_FILES.format(name=name))
 
 
 def invalid_reason(feed: str) -> Column:

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from tributary import schemas
 from tributary.config import job_dir
 from tributary.functions.columns import cents, taxed_amount
-from tributary.sources.feeds import stream_table
-from tributary.streaming.jobs import run_enrichment
+from tributary.sources.feeds import read_table_files, stream_table
+from tributary.streaming.jobs import hot_products, run_enrichment
 from tributary.streaming.runner import run_until_caught_up
 from tributary.streaming.tables import _exists, merge_by_seq
 
@@ -65,9 +65,10 @@ def run_orders(spark: SparkSession, tables_dir: str, base: str, max_files: int |
     """Run the enrichment job and the order stream until caught up; returns
     the orders table."""
     latest_priced = f"{base}/latest_priced"
+    hot = hot_products(read_table_files(spark, tables_dir, "prices").where(F.col("product_id").isNotNull()))
     run_enrichment(spark, stream_table(spark, tables_dir, "products", max_files),
                    stream_table(spark, tables_dir, "prices", max_files), f"{base}/enrichment",
-                   latest_table=latest_priced)
+                   latest_table=latest_priced, hot_keys=hot)
     requests = stream_table(spark, tables_dir, "purchase_requests", max_files).where(
         F.col("product_id").isNotNull() & F.col("created_at").isNotNull())
     rates = stream_table(spark, tables_dir, "tax_rates", max_files).where(F.col("amount").isNotNull())

@@ -20,7 +20,7 @@ from tributary.operators import metrics as metric_ops
 from tributary.operators.enrich import priced_products
 from tributary.operators.topics import decode_feed_records
 from tributary.sources.feeds import read_table, split_valid, stream_table
-from tributary.streaming.jobs import run_enrichment
+from tributary.streaming.jobs import hot_products, run_enrichment
 from tributary.streaming.runner import read_batches, run_until_caught_up, write_batch
 
 CATALOG_BUCKETS = 64
@@ -220,7 +220,8 @@ def backfill_handoff(spark: SparkSession, tables_dir: str, cut_seq: int | None =
         F.col("_v.seq").alias("seq"))
     live_products = stream_table(spark, tables_dir, "products", max_files).where(F.col("seq") > cut_seq)
     live_prices = stream_table(spark, tables_dir, "prices", max_files).where(F.col("seq") > cut_seq)
-    return run_enrichment(spark, live_products, live_prices, base, initial_products=start)
+    hot = hot_products(prices.where(F.col("product_id").isNotNull()))
+    return run_enrichment(spark, live_products, live_prices, base, initial_products=start, hot_keys=hot)
 
 
 
