@@ -61,7 +61,10 @@ def test_enrich_stream_immediate_rows(spark, sf001):
     (stream_tables.resumable_ingest, stream_tables.RESUMABLE_INGEST_SQL),
     (stream_tables.price_history_merge, stream_tables.PRICE_HISTORY_MERGE_SQL),
     (stream_tables.catalog_upsert, stream_tables.CATALOG_UPSERT_SQL),
-], ids=["dedup_stream", "resumable_ingest", "price_history_merge", "catalog_upsert"])
+    (stream_tables.ingest_feed_records, stream_tables.INGEST_FEED_RECORDS_SQL),
+    (stream_jobs.enrich_stream_static, stream_jobs.ENRICH_STREAM_STATIC_SQL),
+], ids=["dedup_stream", "resumable_ingest", "price_history_merge", "catalog_upsert", "ingest_feed_records",
+        "enrich_stream_static"])
 def test_stream_tables_match_sql(spark, sf001, job, sql):
     assert_matches(job(spark, sf001, run_id=f"t{time.time_ns()}"), sf001, sql)
 

@@ -240,3 +240,34 @@ CATALOG_UPSERT_SQL = """
 SELECT product_id, name, created_at, seq FROM (SELECT DISTINCT * FROM products WHERE product_id IS NOT NULL)
 QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY seq DESC) = 1
 """
+
+_INT = "('UBIGINT', 'BIGINT')"
+_NUM = "('UBIGINT', 'BIGINT', 'DOUBLE')"
+
+INGEST_FEED_RECORDS_SQL = f"""
+WITH m AS (SELECT topic, partition, "offset", key, value,
+             CASE WHEN value IS NOT NULL AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+                  THEN decode(value) END AS o
+           FROM feed_records),
+t AS (SELECT *, json_type(o, '$.product_id') AS tp, json_type(o, '$.country_code') AS tc,
+             json_type(o, '$.name') AS tn, json_type(o, '$.amount') AS ta, json_type(o, '$.created_at') AS tt FROM m)
+SELECT topic, partition, "offset",
+  CASE WHEN value IS NULL AND topic = 'products' THEN decode(key)
+       WHEN value IS NOT NULL AND topic IN ('prices', 'products', 'purchase_requests')
+       THEN json_extract_string(o, '$.product_id') END AS product_id,
+  CASE WHEN value IS NULL AND topic = 'tax_rates' THEN decode(key)
+       WHEN value IS NOT NULL AND topic IN ('purchase_requests', 'tax_rates')
+       THEN json_extract_string(o, '$.country_code') END AS country_code,
+  CASE WHEN value IS NOT NULL AND topic = 'products' THEN json_extract_string(o, '$.name') END AS name,
+  CASE WHEN value IS NOT NULL AND topic IN ('prices', 'tax_rates') THEN CAST(json_extract(o, '$.amount') AS DOUBLE)
+       END AS amount,
+  CASE WHEN value IS NOT NULL THEN CAST(json_extract(o, '$.created_at') AS BIGINT) END AS created_at,
+  value IS NULL AS is_delete
+FROM t
+WHERE (value IS NULL AND topic IN ('products', 'tax_rates'))
+   OR (o IS NOT NULL AND (
+        (topic = 'prices' AND tp = 'VARCHAR' AND ta IN {_NUM} AND tt IN {_INT})
+     OR (topic = 'products' AND tp = 'VARCHAR' AND tn IN ('VARCHAR', 'NULL') AND tt IN {_INT})
+     OR (topic = 'purchase_requests' AND tp = 'VARCHAR' AND tc = 'VARCHAR' AND tt IN {_INT})
+     OR (topic = 'tax_rates' AND tc = 'VARCHAR' AND ta IN {_NUM} AND tt IN {_INT})))
+"""
