@@ -111,20 +111,15 @@ def update_sessions(prices: DataFrame, gap_ms: int = 1_800_000, bucket_ms: int =
 # (few) bucket summaries of a product, and a final parallel pass per bucket
 # computes every row.
 
-_SUMMARY = T.StructType([
-    T.StructField("product_id", T.StringType()), T.StructField("_b", T.LongType()),
-    T.StructField("n", T.LongType()), T.StructField("from_zero", T.DoubleType()),
-    T.StructField("first_amount", T.DoubleType()),
+_ROWS = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("product_id", T.StringType()),
+    T.StructField("created_at", T.LongType()), T.StructField("amount", T.DoubleType()),
+    T.StructField("_b", T.LongType()), T.StructField("_i", T.LongType()), T.StructField("_z", T.DoubleType()),
 ])
 _START = T.StructType([
     T.StructField("product_id", T.StringType()), T.StructField("_b", T.LongType()),
     T.StructField("start", T.DoubleType()),
 ])
-_EWMA = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("product_id", T.StringType()),
-    T.StructField("created_at", T.LongType()), T.StructField("amount", T.DoubleType()),
-    T.StructField("ewma", T.DoubleType()),
-])
 
 
 def _sorted_groups(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -133,28 +128,23 @@ def _sorted_groups(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
     return df.repartition(*keys).sortWithinPartitions(*keys, *order)
 
 
-def _summarise(alpha: float):
+def _from_zero(alpha: float):
+    """Per row: its index in its bucket and the bucket's recurrence started
+    from 0, in one pass over rows sorted by bucket and time."""
     keep = 1.0 - alpha
 
     def run(batches):
-        key, n, z, first = None, 0, 0.0, 0.0
-        out = []
+        key, i, z = None, 0, 0.0
         for pdf in batches:
-            pids, bs, xs = pdf["product_id"].tolist(), pdf["_b"].tolist(), pdf["amount"].tolist()
-            for pid, b, x in zip(pids, bs, xs):
+            idx, zs = [], []
+            for pid, b, x in zip(pdf["product_id"].tolist(), pdf["_b"].tolist(), pdf["amount"].tolist()):
                 if (pid, b) != key:
-                    if key is not None:
-                        out.append((key[0], key[1], n, z, first))
-                    key, n, z, first = (pid, b), 0, 0.0, x
+                    key, i, z = (pid, b), 0, 0.0
                 z = alpha * x + keep * z
-                n += 1
-            if len(out) >= 10_000:
-                yield pd.DataFrame(out, columns=_SUMMARY.fieldNames())
-                out = []
-        if key is not None:
-            out.append((key[0], key[1], n, z, first))
-        if out:
-            yield pd.DataFrame(out, columns=_SUMMARY.fieldNames())
+                idx.append(i)
+                zs.append(z)
+                i += 1
+            yield pdf.assign(_i=idx, _z=zs)[_ROWS.fieldNames()]
     return run
 
 
@@ -175,40 +165,27 @@ def _starts(alpha: float):
     return run
 
 
-def _rows(alpha: float):
-    keep = 1.0 - alpha
-
-    def run(batches):
-        key, y = None, 0.0
-        for pdf in batches:
-            xs = pdf["amount"].tolist()
-            out = np.empty(len(xs))
-            for i, (pid, b, x, s) in enumerate(zip(pdf["product_id"].tolist(), pdf["_b"].tolist(), xs,
-                                                   pdf["start"].tolist())):
-                if (pid, b) != key:
-                    key, y = (pid, b), s
-                y = alpha * x + keep * y
-                out[i] = y
-            yield pd.DataFrame({"seq": pdf["seq"], "product_id": pdf["product_id"],
-                                "created_at": pdf["created_at"], "amount": pdf["amount"], "ewma": out})
-    return run
-
-
 def ewma(prices: DataFrame, alpha: float = 0.2, bucket_ms: int = MS_PER_DAY) -> DataFrame:
     """EWMA of each product's price at every price, in (created_at, seq) order.
 
-    Three passes, each a single Python loop per partition over rows sorted by
-    Spark: bucket summaries, bucket start values (a scan over a product's
-    bucket summaries, bounded by its number of buckets), then every row."""
+    One Python pass over rows sorted by Spark gives each row its in-bucket
+    value started from 0 (``z``) and index ``i``; bucket summaries are plain
+    aggregates of that; a scan over a product's bucket summaries (bounded by
+    its number of buckets) gives each bucket's start value ``E``; then, by
+    linearity, ``ewma = z + (1 - alpha)^(i + 1) * E`` in the JVM."""
     if not 0 < alpha <= 1:
         raise ValueError("alpha must lie in (0, 1]")
     p = prices.select("seq", "product_id", "created_at", "amount").withColumn(
         "_b", (floor_to("created_at", bucket_ms) / F.lit(bucket_ms)).cast("long"))
-    grouped = _sorted_groups(p, ["product_id", "_b"], ["created_at", "seq"])
-    summary = grouped.mapInPandas(_summarise(alpha), _SUMMARY)
-    start = _sorted_groups(summary, ["product_id"], ["_b"]).mapInPandas(_starts(alpha), _START)
-    joined = grouped.join(start, ["product_id", "_b"]).sortWithinPartitions("product_id", "_b", "created_at", "seq")
-    return joined.mapInPandas(_rows(alpha), _EWMA)
+    rows = _sorted_groups(p, ["product_id", "_b"], ["created_at", "seq"]).mapInPandas(_from_zero(alpha), _ROWS)
+    summary = rows.groupBy("product_id", "_b").agg(
+        (F.max("_i") + 1).alias("n"), F.max_by("_z", "_i").alias("from_zero"),
+        F.min_by("amount", "_i").alias("first_amount"))
+    start = _sorted_groups(summary, ["product_id"], ["_b"]).mapInPandas(
+        _starts(alpha), _START)
+    j = rows.join(start, ["product_id", "_b"])
+    value = F.col("_z") + F.pow(F.lit(1.0 - alpha), F.col("_i") + 1) * F.col("start")
+    return j.select("seq", "product_id", "created_at", "amount", value.alias("ewma"))
 
 
 def hourly_candles(prices: DataFrame) -> DataFrame:
