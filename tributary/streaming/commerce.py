@@ -22,7 +22,7 @@ from tributary.functions.columns import cents, taxed_amount
 from tributary.sources.feeds import read_table_files, stream_table
 from tributary.streaming.jobs import hot_products, run_enrichment
 from tributary.streaming.runner import run_until_caught_up
-from tributary.streaming.tables import _exists, merge_by_seq
+from tributary.streaming.tables import CATALOG_BUCKETS, _exists, merge_by_seq
 
 RATE_SIDE, REQUEST_SIDE = 0, 1
 RATE_BROADCAST_MAX_ROWS = 200_000
@@ -51,7 +51,10 @@ def price_orders(spark: SparkSession, batch: DataFrame, rates_table: str, latest
     small = rates.count() <= RATE_BROADCAST_MAX_ROWS
     taxed = requests.join(F.broadcast(iv) if small else iv, cond, "left").select(requests["*"], iv["tax_rate"])
     if _exists(spark, latest_priced):
-        priced = spark.read.parquet(latest_priced).select(
+        # Read only the hash buckets of the products this batch asks for.
+        bucket = F.pmod(F.xxhash64("product_id"), F.lit(CATALOG_BUCKETS)).cast("int")
+        touched = [r["b"] for r in requests.select(bucket.alias("b")).distinct().collect()]
+        priced = spark.read.parquet(latest_priced).where(F.col("bucket").isin(touched)).select(
             "product_id", F.col("name").alias("product_name"), F.col("amount").alias("amount_before_tax"))
         taxed = taxed.join(priced, "product_id", "left")
     else:
