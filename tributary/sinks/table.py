@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tributary.functions.columns import utc_day
 
 
-def write_table(df: DataFrame, path: str, partition_by_day: str | None = None, mode: str = "overwrite") -> None:
+def write_table(df: DataFrame, path: str, partition_by_day: str | None = None, mode: str = "errorifexists") -> None:
     """Write ``df`` as a parquet table; with ``partition_by_day`` naming an
     epoch-millisecond column, partitioned by its UTC day so later runs can
-    rewrite or merge single days."""
+    rewrite or merge single days.  An existing table is left alone unless the
+    caller chooses a ``mode`` such as ``"overwrite"`` or ``"append"``."""
     if partition_by_day:
         df = df.withColumn("day", utc_day(F.col(partition_by_day)))
         df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
