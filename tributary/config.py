@@ -48,10 +48,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     executor or a restarted job finds them again.  A job never invents a
     machine-local folder: when the setting is missing it fails and says so.
     """
-    sc = spark.sparkContext
-    path = sc.getConf().get("spark.checkpoint.dir", None)
-    if not path:
-        path = sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+        path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    except Exception:
+        # A session without a local SparkContext (Spark Connect) exposes the
+        # setting through its configuration only.
+        path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "

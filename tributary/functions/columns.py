@@ -90,10 +90,6 @@ def cents(c: str | Column) -> Column:
     return col(c).cast("decimal(38,2)")
 
 
-def struct_of(*names: str) -> Column:
-    return F.struct(*[F.col(n) for n in names])
-
-
 def keep_where(df, condition: Column, cols: list[str | Column]):
     """Rows of ``df`` where ``condition`` holds, with ``cols``.
 

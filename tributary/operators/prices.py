@@ -9,13 +9,12 @@ aggregation.
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.functions.columns import MS_PER_DAY, MS_PER_HOUR, floor_to, utc_day, utc_hour
+from tributary.functions.columns import MS_PER_DAY, MS_PER_HOUR, floor_to, utc_day
 from tributary.operators.temporal import DEFAULT_BUCKET_MS, asof_join, neighbour
 
 
@@ -191,8 +190,3 @@ def ewma(prices: DataFrame, alpha: float = 0.2, bucket_ms: int = MS_PER_DAY) ->
 def hourly_candles(prices: DataFrame) -> DataFrame:
     return candles(prices, MS_PER_HOUR, "hour_start")
 
-
-__all__ = [
-    "price_changes", "candles", "hourly_candles", "moving_average", "daily_stats", "outliers",
-    "update_sessions", "ewma", "utc_hour",
-]

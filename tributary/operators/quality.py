@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.columns import utc_day
-from tributary.sources.feeds import REQUIRED
 
 FEED_STRING_COLUMNS = {
     "products": ["product_id", "name"],
@@ -127,6 +126,3 @@ def quality_counts(feed: str, df: DataFrame) -> DataFrame:
 def quality_report(feeds: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [quality_counts(n, df) for n, df in feeds.items()])
 
-
-__all__ = ["REQUIRED", "with_chunks", "max_before", "watermark_flags", "late_rows", "redeliveries",
-           "key_skew", "quality_counts", "quality_report"]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tributary.operators.temporal import latest_per_key, neighbour, validity_intervals
+from tributary.operators.temporal import latest_per_key, validity_intervals
 from tributary.sources import feeds
 
 AT_MS = 1750032000000  # 2025-06-16 00:00 UTC, the default snapshot instant

@@ -128,7 +128,7 @@ def quarantine(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def keyed(df: DataFrame, key: str = "product_id", time: str = "created_at") -> DataFrame:
-    """Distinct rows with a key and a time: the input of every temporal join.
-
-    Rows with a null key or a null time cannot be placed and are skipped."""
+    """Rows that have a key and a time: the input of every temporal join,
+    which removes copies itself.  Rows with a null key or a null time cannot
+    be placed and are skipped."""
     return df.where(F.col(key).isNotNull() & F.col(time).isNotNull())
