@@ -15,7 +15,10 @@ from tributary.sources import feeds
 def orders_df(spark: SparkSession, tables_dir: str) -> DataFrame:
     products = feeds.read_table(spark, tables_dir, "products")
     prices = feeds.read_table(spark, tables_dir, "prices")
-    priced = enrich.priced_products(products, prices, grace_ms=5000)
+    # The priced rows feed both the bucket summary and the main frame of the
+    # next as-of join; storing them once (in the shared checkpoint folder)
+    # avoids computing the first join twice and cuts the lineage.
+    priced = enrich.priced_products(products, prices, grace_ms=5000).checkpoint()
     return commerce.purchase_orders(
         priced, feeds.read_table(spark, tables_dir, "tax_rates"),
         feeds.read_table(spark, tables_dir, "purchase_requests"))
