@@ -188,3 +188,26 @@ def test_price_feed_stream_is_paced(spark, sf001):
     s = catalog.price_feed_stream(spark, sf001, max_files=1)
     assert s.isStreaming
     assert "event_time" in s.columns
+
+
+def test_demand_forecast_beats_same_hour_yesterday(spark, sf01):
+    from tributary.functions.columns import MS_PER_DAY, MS_PER_HOUR
+    r = catalog.purchase_request_feed(spark, sf01)
+    last = r.select(F.max("created_at")).first()[0]
+    day = last - last % MS_PER_DAY - MS_PER_DAY  # the last full day, held out
+    f = {(x["country_code"], x["hour_start"]): x["forecast_requests"]
+         for x in forecast.demand_forecast(spark, sf01, as_of_ms=day).collect()}
+    hour = F.timestamp_millis(F.col("created_at") - F.col("created_at") % MS_PER_HOUR)
+    counts = {(x["country_code"], x["h"]): x["n"] for x in r.groupBy("country_code", hour.alias("h")).count()
+              .withColumnRenamed("count", "n").collect()}
+    import datetime
+    start = datetime.datetime.fromtimestamp(day / 1000, datetime.UTC).replace(tzinfo=None)
+    hours = [start + datetime.timedelta(hours=i) for i in range(24)]
+    countries = {c for c, _ in f}
+    err = base = 0.0
+    for c in countries:
+        for h in hours:
+            actual = counts.get((c, h), 0)
+            err += abs(f.get((c, h), 0.0) - actual)
+            base += abs(counts.get((c, h - datetime.timedelta(days=1)), 0) - actual)
+    assert err <= base

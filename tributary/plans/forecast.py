@@ -34,13 +34,19 @@ def price_forecast(spark: SparkSession, tables_dir: str, cutoff_ms: int = CUTOFF
     return level.join(busy, "product_id")
 
 
-def demand_forecast(spark: SparkSession, tables_dir: str, history_days: int = 7) -> DataFrame:
-    """Hourly purchase requests per country for the day after the last
-    request: for each hour of the day, the mean count of that hour over the
-    last ``history_days`` days (hours without requests count as zero)."""
+def demand_forecast(spark: SparkSession, tables_dir: str, history_days: int = 7,
+                    as_of_ms: int | None = None) -> DataFrame:
+    """Hourly purchase requests per country for one day: for each hour of the
+    day, the mean count of that hour over the ``history_days`` days before it
+    (hours without requests count as zero).  The day forecast starts at
+    ``as_of_ms`` (rounded down to a day), by default the day after the last
+    request; only requests before it are used."""
     r = feeds.purchase_request_feed(spark, tables_dir)
-    last_ms = r.select(F.max("created_at")).scalar()
-    next_day = floor_to(F.lit(last_ms), MS_PER_DAY) + F.lit(MS_PER_DAY)
+    if as_of_ms is None:
+        last_ms = r.select(F.max("created_at")).scalar()
+        next_day = floor_to(F.lit(last_ms), MS_PER_DAY) + F.lit(MS_PER_DAY)
+    else:
+        next_day = floor_to(F.lit(as_of_ms), MS_PER_DAY)
     start = next_day - F.lit(history_days * MS_PER_DAY)
     recent = r.where((F.col("created_at") >= start) & (F.col("created_at") < next_day))
     hod = (F.pmod(F.col("created_at"), F.lit(MS_PER_DAY)) / F.lit(MS_PER_HOUR)).cast("int")
