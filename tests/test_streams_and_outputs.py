@@ -211,3 +211,14 @@ def test_demand_forecast_beats_same_hour_yesterday(spark, sf01):
             err += abs(f.get((c, h), 0.0) - actual)
             base += abs(counts.get((c, h - datetime.timedelta(days=1)), 0) - actual)
     assert err <= base
+
+
+@pytest.mark.parametrize("job", [
+    stream_tables.dedup_stream, stream_tables.price_candles_stream, stream_tables.metric_rollup_stream,
+    stream_tables.price_history_merge, stream_tables.ingest_feed_records, stream_jobs.enrich_stream_static,
+], ids=lambda j: j.__name__)
+def test_restart_repeats_nothing(spark, sf001, job):
+    run_id = f"restart{time.time_ns()}"
+    first = sorted(map(tuple, job(spark, sf001, run_id=run_id).collect()), key=repr)
+    again = sorted(map(tuple, job(spark, sf001, run_id=run_id).collect()), key=repr)
+    assert first and first == again
