@@ -31,6 +31,18 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, batch_fn: Callable[[
         raise RuntimeError(f"streaming job failed: {exc}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked through the ordinary reader: resolving a
+    text source lists the path and reports a missing one."""
+    try:
+        spark.read.text(path)
+        return True
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return False
+        raise
+
+
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Idempotent per-batch output folder."""
     df.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")

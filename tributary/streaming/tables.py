@@ -21,16 +21,13 @@ from tributary.operators.enrich import priced_products
 from tributary.operators.topics import decode_feed_records
 from tributary.sources.feeds import read_table, split_valid, stream_table
 from tributary.streaming.jobs import hot_products, run_enrichment
-from tributary.streaming.runner import read_batches, run_until_caught_up, write_batch
+from tributary.streaming.runner import path_exists, read_batches, run_until_caught_up, write_batch
 
 CATALOG_BUCKETS = 64
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return path_exists(spark, path)
 
 
 def _valid_prices(stream: DataFrame) -> DataFrame:
