@@ -33,8 +33,9 @@ SHINGLE_WORDS = 4
 DISTANCE = 4
 # First bit of each third of a fingerprint.
 THIRDS = (0, 21, 42, 64)
-# Fingerprints a subtree holds on average.
-SUBTREE = 50_000
+# Fingerprints a subtree holds on average: 8 bytes each, so a large one costs
+# little memory, and fewer levels mean that fewer subtree pairs need each one.
+SUBTREE = 500_000
 # Node pairs that are expanded together, and pairs of leaves compared at once.
 BLOCK = 1 << 18
 LEAVES = 64
