@@ -34,13 +34,39 @@ TOKENIZER = "word_bpe_49k.json"
 END = 1
 # Documents in one part of the index, and words whose ids a task remembers.
 KEYS_PER_PART = 1 << 14
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1 << 18
+
+
+class _Encoder:
+    """A tokenizer that remembers the ids of words."""
+
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.known: dict[bytes, bytes] = {}
+        special = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
+        self.mark, self.marker = special[0] if special else (None, None)
+
+    def learn(self, words: list[bytes]) -> None:
+        """Encode new words: in one call with a special token between them, or
+        one by one where there is none or a word holds it."""
+        texts = [w.decode() for w in words]
+        if self.marker and not any(self.marker in t for t in texts):
+            ids = np.array(self._ids([f" {self.marker} ".join(texts)])[0], self.kind)
+            ends = np.flatnonzero(ids == self.mark)
+            raw, width = ids.tobytes(), self.kind.itemsize
+            starts, ends = [0, *((ends + 1) * width).tolist()], [*(ends * width).tolist(), len(raw)]
+            self.known.update(zip(words, map(raw.__getitem__, map(slice, starts, ends)), strict=True))
+        else:
+            self.known.update((w, np.array(i, self.kind).tobytes()) for w, i in zip(words, self._ids(texts), strict=True))
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> tuple[Tokenizer, np.dtype, dict[bytes, bytes]]:
-    tokenizer = Tokenizer.from_str(definition)
-    return tokenizer, np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"), {}
+def _encoder(definition: str) -> _Encoder:
+    return _Encoder(definition)
 
 
 def encode(text: str | None, definition: str, end: int = END) -> bytes:
@@ -49,15 +75,13 @@ def encode(text: str | None, definition: str, end: int = END) -> bytes:
 
     The tokenizer never joins characters across white space, so each distinct
     word is encoded once and its ids are remembered."""
-    tokenizer, kind, known = _tokenizer(definition)
+    encoder = _encoder(definition)
     words = (text or "").encode("utf-8", "replace").split()
-    if new := list(set(words).difference(known)):
-        if len(known) + len(new) > REMEMBERED_WORDS:
-            known.clear()
-            new = list(set(words))
-        found = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        known.update((w, np.array(e.ids, kind).tobytes()) for w, e in zip(new, found, strict=True))
-    return b"".join(map(known.__getitem__, words)) + np.array([end], kind).tobytes()
+    if len(encoder.known) > REMEMBERED_WORDS:
+        encoder.known.clear()
+    if new := list(set(words).difference(encoder.known)):
+        encoder.learn(new)
+    return b"".join(map(encoder.known.__getitem__, words)) + np.array([end], encoder.kind).tobytes()
 
 
 # ---- the perfect hash
@@ -178,7 +202,7 @@ def write_tokens(docs: DataFrame, definition: str, end: int = END) -> TokenStore
     A null text is empty and has only the ``end`` id. Rows that share a doc_id
     are told apart by ``copy`` (0, 1, ...); rows without one come first."""
     folder = job_dir(docs.sparkSession, "token_store")
-    width = _tokenizer(definition)[1].itemsize
+    width = _encoder(definition).kind.itemsize
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shard = TaskContext.get().partitionId()
