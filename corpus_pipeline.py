@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tributary.config import job_dir
 from tributary.llm.common import read_table
+from tributary.llm.decontamination import drop_contaminated
 from tributary.llm.mixing import mix
 from tributary.llm.quality import keep_good
 from tributary.llm.sharding import shard_documents
@@ -25,6 +26,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     return drop_near_duplicates(docs)
 
 
+def benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents that contain no benchmark item."""
+    return drop_contaminated(docs, read_table(spark, tables_dir, "benchmark"))
+
+
 def mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents repeated to meet the weights of their sources, in random order."""
     return mix(docs).drop("copy")
@@ -38,6 +44,7 @@ def shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 STAGES = [
     ("quality classifier", quality),
     ("near duplicates", near_duplicates),
+    ("benchmark leaks", benchmark_leaks),
     ("source mixture", mixture),
     ("shards", shards),
 ]
