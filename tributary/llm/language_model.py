@@ -114,7 +114,7 @@ def _bits(pair: np.ndarray, level: int | np.ndarray) -> Iterator[np.ndarray]:
     x = _hash(pair, level)
     low, step = x & np.uint64(0xFFFFFFFF), (x >> np.uint64(32)) | np.uint64(1)
     for i in range(PROBES):
-        yield ((low + np.uint64(i) * step) % np.uint64(BLOCK_BITS)).astype(np.int64)
+        yield ((low + np.uint64(i) * step) & np.uint64(BLOCK_BITS - 1)).astype(np.int64)
 
 
 def levels(n: np.ndarray) -> np.ndarray:
@@ -249,20 +249,33 @@ def _pair_gains(texts: DataFrame, pairs: DataFrame, entries: int, tables) -> Dat
 def _gains(texts: DataFrame, bits, blocks: int, start: int, tables) -> DataFrame:
     def gains(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number, share, weight, rest = tables.value
+
+        def gain(waiting: list[np.ndarray]) -> list[float]:
+            """Of some texts together: a pair they share is looked up once."""
+            ends = np.cumsum([len(x) for x in waiting])
+            pair, which = np.unique(np.concatenate(waiting), return_inverse=True)
+            v, w = pair >> 32, pair & 0xFFFFFFFF
+            here = _block(pair, blocks)
+            here = (here >= start) & (here < start + BLOCKS)
+            n = np.zeros(len(pair))
+            n[here] = value(look_up(bits.value, blocks, start, pair[here]))
+            # The sum over an unseen first word's pairs is 0, and so is its gain.
+            alone = rest[v] * share[w]
+            each = np.log10((n * weight[v] * (rest[v] < 1) + alone) / alone)
+            return [part.sum() for part in np.split(each[which], ends[:-1])]
+
         for frame in frames:
-            found = []
+            found, waiting, size = [], [], 0
             for text in frame["text"]:
                 ids = _pairs(text, number)
-                v, w = ids[:-1], ids[1:]
-                both = (v >= 0) & (w >= 0)
-                v, w = v[both], w[both]
-                here = _block(v << 32 | w, blocks)
-                here = (here >= start) & (here < start + BLOCKS)
-                v, w = v[here], w[here]
-                n = value(look_up(bits.value, blocks, start, v << 32 | w))
-                # The sum over an unseen first word's pairs is 0, and so is its gain.
-                alone = rest[v] * share[w]
-                found.append(np.log10((n * weight[v] * (rest[v] < 1) + alone) / alone).sum())
+                both = (ids[:-1] >= 0) & (ids[1:] >= 0)
+                waiting.append((ids[:-1] << 32 | ids[1:])[both])
+                size += len(waiting[-1])
+                if size > 4 * FLUSH:
+                    found += gain(waiting)
+                    waiting, size = [], 0
+            if waiting:
+                found += gain(waiting)
             yield pd.DataFrame({"row": frame["row"], "gain": found})
 
     found = texts.select("row", "text").mapInPandas(gains, "row string, gain double")
