@@ -52,22 +52,25 @@ def read_stream(spark: SparkSession, folder: str, name: str, max_files: int | No
     return reader.parquet(folder)
 
 
-TABLE_FILES = "{name}[.-]*parquet"
+def table_pattern(tables_dir: str, name: str) -> str:
+    """Everything that belongs to a table: ``<name>.parquet``, which is a file or
+    a folder of part files, and any later ``<name>-<part>.parquet`` beside it."""
+    return f"{tables_dir.rstrip('/')}/{name}{{.parquet,-*.parquet}}"
 
 
 def read_table_files(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """All files of a table in the tables folder (``<name>.parquet`` and any
-    ``<name>-<part>.parquet``), as a batch DataFrame."""
+    """The files that ``stream_table`` reads, as a batch DataFrame.  Fails if
+    there are none."""
     configure(spark)
-    return (spark.read.schema(schemas.TABLES[name]).option("pathGlobFilter", TABLE_FILES.format(name=name))
-            .parquet(tables_dir))
+    return spark.read.schema(schemas.TABLES[name]).parquet(table_pattern(tables_dir, name))
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A table of the tables folder as a stream: the file ``<name>.parquet``
-    and any later files ``<name>-<part>.parquet`` that land beside it, taken
-    in arrival order."""
-    return read_stream(spark, tables_dir, name, max_files, file_glob=TABLE_FILES.format(name=name))
+    """A table of the tables folder as a stream, in the order its files arrive.
+    Fails if the table has no file yet, rather than wait for one that was
+    misspelt."""
+    read_table_files(spark, tables_dir, name)
+    return read_stream(spark, table_pattern(tables_dir, name), name, max_files)
 
 
 def invalid_reason(feed: str) -> Column:
