@@ -28,9 +28,9 @@ from tributary.llm.common import read_table
 # Words a step, and most steps a passage. An item is compared with passages of
 # about its own length; of a longer one the beginning is looked for first.
 STEP, STEPS = 12, 8
-# Latent dimensions; as many random directions again steady the decomposition.
-DIMENSIONS = 48
-CLOSE = 0.5
+# Latent dimensions, and random directions beyond them that steady the decomposition.
+DIMENSIONS, EXTRA = 128, 16
+CLOSE = 0.6
 # Shares of an item's words that must appear in order, and of its rarest words.
 IN_ORDER, ANSWER, RAREST = 0.6, 0.5, 8
 # Items compared in one pass over the documents, and words handled at once.
@@ -81,11 +81,11 @@ def fit(docs: DataFrame, items: list[str]) -> LatentSpace:
     passages that hold each word; the sum gives the leading directions of A'A."""
     number = {w: i for i, w in enumerate(sorted({w for t in items for w in words_of(t)}))}
     size = len(number)
-    random = np.random.default_rng(7).standard_normal((size + 1, 2 * DIMENSIONS)).astype(np.float32)
+    random = np.random.default_rng(7).standard_normal((size + 1, DIMENSIONS + EXTRA)).astype(np.float32)
     random[size] = 0
 
     def sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, frequency, passages = np.zeros((size, 2 * DIMENSIONS)), np.zeros(size, np.int64), 0
+        total, frequency, passages = np.zeros((size, DIMENSIONS + EXTRA)), np.zeros(size, np.int64), 0
         for frame in frames:
             for _, _, steps in _chunks(frame["text"], number):
                 ids = steps[: len(steps) // STEPS * STEPS].reshape(-1, STEP * STEPS)
@@ -108,10 +108,10 @@ def fit(docs: DataFrame, items: list[str]) -> LatentSpace:
 
     parts = docs.select("text").mapInPandas(sketch, "word int, frequency long, passages long, total array<double>")
     sums = parts.groupBy("word").agg(F.sum("frequency").alias("frequency"), F.sum("passages").alias("passages"),
-                                     *[F.sum(F.get("total", F.lit(i))).alias(f"t{i}") for i in range(2 * DIMENSIONS)]).toPandas()
+                                     *[F.sum(F.get("total", F.lit(i))).alias(f"t{i}") for i in range(DIMENSIONS + EXTRA)]).toPandas()
     passages = int(sums["passages"].sum())
     sums = sums[sums["word"] >= 0]
-    frequency, product = np.zeros(size), np.zeros((size, 2 * DIMENSIONS))
+    frequency, product = np.zeros(size), np.zeros((size, DIMENSIONS + EXTRA))
     frequency[sums["word"]] = sums["frequency"]
     product[sums["word"]] = sums.iloc[:, 3:].to_numpy(float)
     idf = np.log((passages + 1) / (frequency + 1)) + 0.1
