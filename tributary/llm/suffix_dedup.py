@@ -16,7 +16,6 @@ wholes, then, where spans of one anchor differ, string by string.
 from __future__ import annotations
 
 import hashlib
-from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -32,6 +31,8 @@ GRAM = 32
 # Bytes of text in one sorted run, and spans drawn to set the ranges of the merge.
 RUN_BYTES = 1 << 24
 SAMPLED_SPANS = 20_000
+# Rows of a frame that a task hands to Spark.
+FRAME_ROWS = 1 << 16
 
 SPANS = "anchor long, doc long, text_hash long, at long, data binary"
 
@@ -62,6 +63,20 @@ def anchored_spans(data: bytes, length: int = LENGTH, gram: int = GRAM) -> tuple
     return hashes[place].view(np.int64), first, np.append(first[1:], len(least)) - 1
 
 
+def framed(pieces: Iterable[tuple[int, list]], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """Frames of about FRAME_ROWS rows from small pieces: the rows of each, and per
+    column a list or one value for all of them."""
+    held: list[list] = [[] for _ in columns]
+    for rows, values in pieces:
+        for column, value in zip(held, values, strict=True):
+            column.extend(value if isinstance(value, list) else [value] * rows)
+        if len(held[0]) >= FRAME_ROWS:
+            yield pd.DataFrame(dict(zip(columns, held, strict=True)))
+            held = [[] for _ in columns]
+    if held[0]:
+        yield pd.DataFrame(dict(zip(columns, held, strict=True)))
+
+
 def _shared(a: bytes, b: bytes, known: int = 0) -> int:
     """Length of the common prefix, of which ``known`` bytes are known."""
     n = min(len(a), len(b))
@@ -115,11 +130,12 @@ def merge(runs: list[Iterator[tuple[int, bytes, tuple]]]) -> Iterator[tuple[int,
             node //= 2
 
 
-def first_occurrences(spans: DataFrame, cuts: list[bytes]) -> DataFrame:
+def first_occurrences(spans: DataFrame, cuts: list[bytes], each_string: bool = False) -> DataFrame:
     """``spans`` with ``repeated``: whether an equal ``data`` has an earlier owner
     (doc, text_hash, at). Of equal spans only the earliest of each task is sent,
     so a text copied any number of times takes one row per task. ``cuts`` are the
-    bounds of the ranges that are merged apart."""
+    bounds of the ranges that are merged apart. With ``each_string``, all LENGTH-byte
+    strings of the spans are compared, not the spans, and only repeats returned."""
     columns = ["anchor", "doc", "text_hash", "at"]
 
     def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -130,13 +146,15 @@ def first_occurrences(spans: DataFrame, cuts: list[bytes]) -> DataFrame:
         def runs() -> Iterable[pd.DataFrame]:
             waiting.sort()
             ranges: dict[int, list[tuple]] = {}
-            repeats, last = [], None
+            repeats, last, part = [], None, 0
             for entry in waiting:
                 if entry[0] == last:
                     repeats.append(entry)
                 else:
                     last = entry[0]
-                    ranges.setdefault(bisect_right(cuts, last), []).append(entry)
+                    while part < len(cuts) and cuts[part] <= last:
+                        part += 1
+                    ranges.setdefault(part, []).append(entry)
             for part, entries in ranges.items():
                 shared, rests = front_code([e[0] for e in entries])
                 owners = np.array([(e[4], *e[1:4]) for e in entries], "<i8")
@@ -149,8 +167,12 @@ def first_occurrences(spans: DataFrame, cuts: list[bytes]) -> DataFrame:
 
         for frame in frames:
             for anchor, doc, text_hash, at, data in zip(*(frame[c] for c in [*columns, "data"]), strict=True):
-                waiting.append((data, doc, text_hash, at, anchor))
-                size += len(data)
+                if each_string:
+                    waiting += [(data[i : i + LENGTH], doc, text_hash, at + i, anchor) for i in range(len(data) - LENGTH + 1)]
+                    size += LENGTH * (len(data) - LENGTH + 1)
+                else:
+                    waiting.append((data, doc, text_hash, at, anchor))
+                    size += len(data)
                 if size > RUN_BYTES:
                     yield from runs()
                     waiting, size = [], 0
@@ -173,8 +195,10 @@ def first_occurrences(spans: DataFrame, cuts: list[bytes]) -> DataFrame:
         return pd.DataFrame(found, columns=[*columns, "length", "repeated", "data"])
 
     def close(group: list[tuple]) -> list[tuple]:
+        if each_string and len(group) < 2:
+            return []
         group.sort(key=lambda g: g[0][1:])
-        return [(*owner, len(text), i > 0, b"" if i else text) for i, (owner, text) in enumerate(group)]
+        return [(*owner, len(text), i > 0, b"" if i else text) for i, (owner, text) in enumerate(group)][int(each_string) :]
 
     def unpack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -205,10 +229,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     name = ["doc", "text_hash"]
 
     def anchors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for doc, text_hash, text in zip(frame["doc"], frame["text_hash"], frame["text"], strict=True):
-                anchor, first, last = anchored_spans(_data(text))
-                yield pd.DataFrame({"anchor": anchor, "doc": doc, "text_hash": text_hash, "first": first, "last": last})
+        def found() -> Iterator[tuple[int, list]]:
+            for frame in frames:
+                for doc, text_hash, text in zip(frame["doc"], frame["text_hash"], frame["text"], strict=True):
+                    anchor, first, last = anchored_spans(_data(text))
+                    yield len(anchor), [anchor.tolist(), doc, text_hash, first.tolist(), last.tolist()]
+
+        return framed(found(), ["anchor", *name, "first", "last"])
 
     marks = texts.mapInPandas(anchors, "anchor long, doc long, text_hash long, first long, last long")
     twice = marks.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
@@ -216,11 +243,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
               .agg(F.collect_set(F.struct("first", "last", "anchor")).alias("spans")))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for doc, text_hash, text, spans in zip(frame["doc"], frame["text_hash"], frame["text"], frame["spans"], strict=True):
-                data = _data(text)
-                yield pd.DataFrame({"anchor": [s["anchor"] for s in spans], "doc": doc, "text_hash": text_hash, "at": [s["first"] for s in spans],
-                                    "data": [data[s["first"] : s["last"] + LENGTH] for s in spans]})
+        def found() -> Iterator[tuple[int, list]]:
+            for frame in frames:
+                for doc, text_hash, text, spans in zip(frame["doc"], frame["text_hash"], frame["text"], frame["spans"], strict=True):
+                    data = _data(text)
+                    yield len(spans), [[s["anchor"] for s in spans], doc, text_hash, [s["first"] for s in spans],
+                                       [data[s["first"] : s["last"] + LENGTH] for s in spans]]
+
+        return framed(found(), ["anchor", *name, "at", "data"])
 
     repeated_texts = texts.dropDuplicates(name).join(wanted, name)
     spans = stored(repeated_texts.mapInPandas(cut, SPANS), "suffix_spans")
@@ -230,16 +260,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     cuts = drawn[:: max(1, len(drawn) // (4 * shuffle_partitions(docs.sparkSession)))]
     whole = first_occurrences(spans, cuts)
 
-    def strings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for anchor, doc, text_hash, at, data in zip(*(frame[c] for c in ("anchor", "doc", "text_hash", "at", "data")), strict=True):
-                starts = range(len(data) - LENGTH + 1)
-                yield pd.DataFrame({"anchor": anchor, "doc": doc, "text_hash": text_hash, "at": [at + i for i in starts],
-                                    "data": [data[i : i + LENGTH] for i in starts]})
-
     left = whole.where("not repeated")
     several = left.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    single = first_occurrences(left.join(several, "anchor", "left_semi").mapInPandas(strings, SPANS), cuts)
+    single = first_occurrences(left.join(several, "anchor", "left_semi"), cuts, each_string=True)
     removed = (whole.where("repeated").select(*name, "at", "length").union(single.where("repeated").select(*name, "at", "length"))
                .groupBy(*name).agg(F.collect_list(F.struct("at", "length")).alias("removed")))
     return _apply(texts.join(removed, name, "left"))
