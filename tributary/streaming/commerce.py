@@ -3,12 +3,11 @@
 Requests and tax rates arrive as one stream in arrival (``seq``) order.  A
 request is taxed at its country's rate row of largest seq below its own and
 priced from the latest priced row of its product that the enrichment job had
-emitted.  Rate histories are small by nature (countries times rate changes):
-each micro-batch keeps the whole history in a table and broadcasts it, size
-checked, as seq intervals, so requests are never shuffled by country and a
-busy country costs nothing extra.  Orders are merged into a table keyed by
-seq; the ledger is upserted per touched hash bucket and records the last
-micro-batch applied to each row, so a retried batch never counts twice.
+emitted.  Each micro-batch adds its rates to a table and joins requests to the
+whole history as seq intervals; that history is small by nature (countries
+times rate changes), so Spark broadcasts it and a busy country costs nothing
+extra.  Orders are merged into a table keyed by seq; the ledger adds up sums
+stored per micro-batch, so a retried batch never counts twice.
 """
 
 from __future__ import annotations
@@ -19,14 +18,13 @@ from pyspark.sql import functions as F
 from tributary import schemas
 from tributary.config import job_dir
 from tributary.functions.columns import cents, taxed_amount
-from tributary.sources.feeds import read_table_files, stream_table
-from tributary.streaming.jobs import hot_products, run_enrichment
-from tributary.streaming.runner import run_until_caught_up
-from tributary.streaming.tables import CATALOG_BUCKETS, _exists, merge_by_seq
+from tributary.sources.feeds import stream_table
+from tributary.streaming.jobs import first_hot_products, run_enrichment
+from tributary.streaming.merge import fold_batch, folded, latest_per_product, merge_by_seq
+from tributary.streaming.runner import path_exists, run_until_caught_up, write_batch
 
 RATE_SIDE, REQUEST_SIDE = 0, 1
-RATE_BROADCAST_MAX_ROWS = 200_000
-LEDGER_BUCKETS = 64
+PRICED = "product_id string, product_name string, amount_before_tax double"
 
 
 def _rate_intervals(rates: DataFrame) -> DataFrame:
@@ -35,31 +33,17 @@ def _rate_intervals(rates: DataFrame) -> DataFrame:
                         F.lead("seq").over(w).alias("seq_to"))
 
 
-def price_orders(spark: SparkSession, batch: DataFrame, rates_table: str, latest_priced: str) -> DataFrame:
-    """Orders for the requests of one micro-batch."""
+def price_orders(batch: DataFrame, batch_id: int, rates_table: str, priced: DataFrame) -> DataFrame:
+    """Orders for the requests of one micro-batch; ``priced`` has the latest name
+    and price of each product."""
     b = batch.dropDuplicates(["side", "seq"])
-    new_rates = b.where(F.col("side") == RATE_SIDE).select("country_code", "amount", "created_at", "seq")
-    rates = new_rates
-    if _exists(spark, rates_table):
-        rates = spark.read.parquet(rates_table).unionByName(new_rates).dropDuplicates(["seq"])
-    rates = rates.checkpoint()
-    rates.write.mode("overwrite").parquet(rates_table)
+    write_batch(b.where(F.col("side") == RATE_SIDE).select("country_code", "amount", "seq"), rates_table, batch_id)
+    rates = batch.sparkSession.read.parquet(rates_table).where(F.col("batch") <= batch_id).dropDuplicates(["seq"])
     iv = _rate_intervals(rates)
     requests = b.where(F.col("side") == REQUEST_SIDE).select("product_id", "country_code", "created_at", "seq")
     cond = ((requests["country_code"] == iv["country_code"]) & (iv["seq_from"] < requests["seq"])
             & (iv["seq_to"].isNull() | (requests["seq"] < iv["seq_to"])))
-    small = rates.count() <= RATE_BROADCAST_MAX_ROWS
-    taxed = requests.join(F.broadcast(iv) if small else iv, cond, "left").select(requests["*"], iv["tax_rate"])
-    if _exists(spark, latest_priced):
-        # Read only the hash buckets of the products this batch asks for.
-        bucket = F.pmod(F.xxhash64("product_id"), F.lit(CATALOG_BUCKETS)).cast("int")
-        touched = [r["b"] for r in requests.select(bucket.alias("b")).distinct().collect()]
-        priced = spark.read.parquet(latest_priced).where(F.col("bucket").isin(touched)).select(
-            "product_id", F.col("name").alias("product_name"), F.col("amount").alias("amount_before_tax"))
-        taxed = taxed.join(priced, "product_id", "left")
-    else:
-        taxed = taxed.withColumn("product_name", F.lit(None).cast("string")).withColumn(
-            "amount_before_tax", F.lit(None).cast("double"))
+    taxed = requests.join(iv, cond, "left").select(requests["*"], iv["tax_rate"]).join(priced, "product_id", "left")
     return taxed.select("seq", "product_id", "product_name", "country_code", "tax_rate", "amount_before_tax",
                         taxed_amount("amount_before_tax", "tax_rate"), "created_at")
 
@@ -68,7 +52,7 @@ def run_orders(spark: SparkSession, tables_dir: str, base: str, max_files: int |
     """Run the enrichment job and the order stream until caught up; returns
     the orders table."""
     latest_priced = f"{base}/latest_priced"
-    hot = hot_products(read_table_files(spark, tables_dir, "prices").where(F.col("product_id").isNotNull()))
+    hot = first_hot_products(spark, tables_dir, f"{base}/enrichment")
     run_enrichment(spark, stream_table(spark, tables_dir, "products", max_files),
                    stream_table(spark, tables_dir, "prices", max_files), f"{base}/enrichment",
                    latest_table=latest_priced, hot_keys=hot)
@@ -80,11 +64,15 @@ def run_orders(spark: SparkSession, tables_dir: str, base: str, max_files: int |
         rates.select(F.lit(RATE_SIDE).alias("side"), F.lit(None).cast("string").alias("product_id"),
                      "country_code", "amount", "created_at", "seq"))
     orders_table = f"{base}/orders"
+    priced = spark.createDataFrame([], PRICED)
+    if path_exists(spark, latest_priced):
+        priced = folded(spark, latest_priced, latest_per_product).select(
+            "product_id", F.col("name").alias("product_name"), F.col("amount").alias("amount_before_tax")).checkpoint()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            merge_by_seq(spark, price_orders(spark, batch, f"{base}/rates", latest_priced), orders_table)
+            merge_by_seq(spark, price_orders(batch, batch_id, f"{base}/rates", priced), orders_table)
         finally:
             batch.unpersist()
 
@@ -97,38 +85,22 @@ def purchase_orders_stream(spark: SparkSession, tables_dir: str, run_id: str | N
     """Each arriving request priced from the enrichment stream's output and
     taxed at its country's latest-arrived rate."""
     table = run_orders(spark, tables_dir, job_dir(spark, "purchase_orders_stream", run_id), max_files)
-    if not _exists(spark, table):
+    if not path_exists(spark, table):
         return spark.createDataFrame([], schemas.PURCHASE_ORDER)
     return spark.read.parquet(table).select(*schemas.PURCHASE_ORDER.fieldNames())
 
 
-def upsert_ledger(spark: SparkSession, orders: DataFrame, table: str, batch_id: int,
-                  buckets: int = LEDGER_BUCKETS) -> None:
-    """Add one micro-batch of orders to the ledger, at most once."""
-    bucket = F.pmod(F.xxhash64("product_id", "country_code"), F.lit(buckets)).cast("int")
-    add = orders.where(F.col("amount_after_tax").isNotNull()).groupBy("product_id", "country_code").agg(
-        F.sum(cents("amount_after_tax")).alias("_add"), F.max("created_at").alias("_at")).withColumn("bucket", bucket)
-    add = add.checkpoint()
-    touched = [r["bucket"] for r in add.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    keys = ["product_id", "country_code", "bucket"]
-    if _exists(spark, table):
-        old = spark.read.parquet(table).where(F.col("bucket").isin(touched))
-    else:
-        old = spark.createDataFrame([], "product_id string, country_code string, total decimal(38,2), "
-                                        "created_at long, last_batch long, bucket int")
-    j = old.join(add, keys, "full_outer")
-    applied = F.coalesce(F.col("last_batch"), F.lit(-1)) >= F.lit(batch_id)
-    fresh = F.col("_add").isNotNull() & ~applied
-    out = j.select(
-        "product_id", "country_code",
-        F.when(fresh, F.coalesce(F.col("total"), F.lit(0).cast("decimal(38,2)")) + F.col("_add"))
-        .otherwise(F.col("total")).cast("decimal(38,2)").alias("total"),
-        F.when(fresh, F.greatest("created_at", "_at")).otherwise(F.col("created_at")).alias("created_at"),
-        F.when(fresh, F.lit(batch_id).cast("long")).otherwise(F.col("last_batch")).alias("last_batch"),
-        "bucket").checkpoint()
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
+def ledger_rows(rows: DataFrame) -> DataFrame:
+    """Exact totals per product and country, from orders' amounts or such totals."""
+    return rows.groupBy("product_id", "country_code").agg(
+        F.sum("total").cast("decimal(38,2)").alias("total"), F.max("created_at").alias("created_at"))
+
+
+def upsert_ledger(orders: DataFrame, table: str, batch_id: int) -> None:
+    """Add one micro-batch of orders to the ledger, once however often it is retried."""
+    amounts = orders.where(F.col("amount_after_tax").isNotNull()).select(
+        "product_id", "country_code", cents("amount_after_tax").cast("decimal(38,2)").alias("total"), "created_at")
+    fold_batch(amounts, table, batch_id, ledger_rows)
 
 
 def sales_ledger_stream(spark: SparkSession, tables_dir: str, run_id: str | None = None,
@@ -137,14 +109,14 @@ def sales_ledger_stream(spark: SparkSession, tables_dir: str, run_id: str | None
     base = job_dir(spark, "sales_ledger_stream", run_id)
     orders_table = run_orders(spark, tables_dir, base, max_files)
     ledger = f"{base}/ledger"
-    if _exists(spark, orders_table):
+    if path_exists(spark, orders_table):
         order_schema = schemas.PURCHASE_ORDER.add("day", "date")
         orders = spark.readStream.schema(order_schema).parquet(orders_table)
         run_until_caught_up(orders, f"{base}/ledger_checkpoint",
-                            lambda b, i: upsert_ledger(spark, b, ledger, i))
-    if not _exists(spark, ledger):
+                            lambda b, i: upsert_ledger(b, ledger, i))
+    if not path_exists(spark, ledger):
         return spark.createDataFrame([], schemas.SALES_LEDGER)
-    return spark.read.parquet(ledger).select(
+    return folded(spark, ledger, ledger_rows).select(
         "product_id", "country_code", F.col("total").cast("double").alias("total_amount"), "created_at")
 
 

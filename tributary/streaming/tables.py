@@ -2,10 +2,8 @@
 merges keyed by ``seq`` or product, windowed rollups, raw message ingest and
 the hand-off from a batch backfill to the live enrichment job.
 
-Merges never rewrite a whole table: a micro-batch touches only the
-partitions its rows fall in (a day, or a hash bucket of the key), and the
-rows it reads back are cut from their lineage with a reliable checkpoint
-before the same partitions are overwritten.
+Merges only add to a table (see :mod:`tributary.streaming.merge`), so a crash
+at any time loses nothing that was stored.
 """
 
 from __future__ import annotations
@@ -15,16 +13,15 @@ from pyspark.sql import functions as F
 
 from tributary import schemas
 from tributary.config import job_dir
-from tributary.functions.columns import event_time, utc_day
+from tributary.functions.columns import event_time
 from tributary.operators import metrics as metric_ops
 from tributary.operators.enrich import priced_products
 from tributary.operators.topics import decode_feed_records
-from tributary.sources.feeds import read_table, split_valid, stream_table
-from tributary.streaming.jobs import hot_products, run_enrichment
+from tributary.sources.feeds import read_table_files, split_valid, stream_table
+from tributary.streaming.jobs import first_hot_products, run_enrichment
+from tributary.streaming.merge import fold_batch, folded, latest_per_product, made_once, merge_by_seq
 from tributary.streaming.runner import path_exists, read_batches, run_until_caught_up, write_batch
 
-CATALOG_BUCKETS = 64
-
 
 def _exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
@@ -46,22 +43,13 @@ def resumable_ingest(spark: SparkSession, tables_dir: str, run_id: str | None =
     return spark.read.schema(schemas.PRICE).parquet(f"{base}/table")
 
 
-def dedup_stream(spark: SparkSession, tables_dir: str, run_id: str | None = None,
-                 keep: str = "1 day") -> DataFrame:
-    """Drop redelivered price records on the stream.  State for a seq is kept
-    until the watermark (largest time seen minus ``keep``) passes its time;
-    rows without a time are deduplicated on their own, with state kept."""
+def dedup_stream(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
+    """Drop redelivered price records on the stream: each is compared with the
+    stored rows of its own day, so a first delivery is kept however late it is.
+    Rows without a time are compared with each other."""
     base = job_dir(spark, "dedup_stream", run_id)
-    timed = stream_table(spark, tables_dir, "prices").where(F.col("created_at").isNotNull())
-    timed = timed.withColumn("event_time", event_time()).withWatermark("event_time", keep)
-    timed = timed.dropDuplicatesWithinWatermark(["seq"]).drop("event_time")
-    untimed = stream_table(spark, tables_dir, "prices").where(F.col("created_at").isNull()).dropDuplicates(["seq"])
-    out = timed.unionByName(untimed)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{base}/table", batch_id)
-
-    run_until_caught_up(out, f"{base}/checkpoint", sink)
+    prices = stream_table(spark, tables_dir, "prices")
+    run_until_caught_up(prices, f"{base}/checkpoint", lambda b, i: merge_by_seq(spark, b, f"{base}/table"))
     return read_batches(spark, f"{base}/table", schemas.PRICE)
 
 
@@ -108,19 +96,6 @@ def metric_rollup_stream(spark: SparkSession, tables_dir: str, run_id: str | Non
     return spark.read.schema(schema).parquet(f"{base}/table")
 
 
-def merge_by_seq(spark: SparkSession, batch: DataFrame, table: str) -> None:
-    """Insert rows whose seq the day-partitioned table lacks; known seqs stay."""
-    rows = batch.dropDuplicates(["seq"]).withColumn("day", utc_day("created_at"))
-    rows = rows.checkpoint()
-    days = [r["day"] for r in rows.select("day").distinct().collect()]
-    if not days:
-        return
-    if _exists(spark, table):
-        known = spark.read.parquet(table).where(F.col("day").isin(days)).select("seq")
-        rows = rows.join(known, "seq", "left_anti")
-    rows.write.mode("append").partitionBy("day").parquet(table)
-
-
 def price_history_merge(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
     """A day-partitioned price history kept current from the stream; late
     rows land in their own day, redelivered rows change nothing."""
@@ -134,39 +109,16 @@ def price_history_merge(spark: SparkSession, tables_dir: str, run_id: str | None
     return spark.read.parquet(table).select("seq", "product_id", "amount", "created_at", "day")
 
 
-def merge_latest(spark: SparkSession, rows: DataFrame, table: str, key: str, order: list[str], values: list[str],
-                 buckets: int = CATALOG_BUCKETS) -> None:
-    """Merge rows into a table with one row per ``key``: the row with the
-    largest ``order`` wins, so replays and late arrivals never roll a key
-    back.  Only the hash buckets the rows touch are read and rewritten."""
-    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-    st = F.struct(*order, *values)
-    latest = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(st).alias("_v")).withColumn("bucket", bucket)
-    if _exists(spark, table):
-        touched = [r["bucket"] for r in latest.select("bucket").distinct().collect()]
-        old = spark.read.parquet(table).where(F.col("bucket").isin(touched)).select(
-            key, F.struct(*order, *values).alias("_v"), "bucket")
-        latest = latest.unionByName(old).groupBy(key, "bucket").agg(F.max("_v").alias("_v"))
-    merged = latest.select(key, *[F.col(f"_v.{c}").alias(c) for c in [*order, *values]], "bucket").checkpoint()
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
-
-
-def merge_catalog(spark: SparkSession, batch: DataFrame, table: str, buckets: int = CATALOG_BUCKETS) -> None:
-    """Merge product versions into a catalog keyed by product_id: a version
-    replaces the entry only if its seq is larger."""
-    merge_latest(spark, batch, table, "product_id", ["seq"], ["name", "created_at"], buckets)
-
-
 def catalog_upsert(spark: SparkSession, tables_dir: str, run_id: str | None = None,
                    max_files: int | None = None) -> DataFrame:
     """A current product catalog table merged from the product stream."""
     base = job_dir(spark, "catalog_upsert", run_id)
     table = f"{base}/table"
     stream = stream_table(spark, tables_dir, "products", max_files)
-    run_until_caught_up(stream, f"{base}/checkpoint", lambda b, i: merge_catalog(spark, b, table))
+    run_until_caught_up(stream, f"{base}/checkpoint", lambda b, i: fold_batch(b, table, i, latest_per_product))
     if not _exists(spark, table):
         return spark.createDataFrame([], schemas.PRODUCT)
-    return spark.read.parquet(table).select("product_id", "name", "created_at", "seq")
+    return folded(spark, table, latest_per_product).select("product_id", "name", "created_at", "seq")
 
 
 def ingest_feed_records(spark: SparkSession, tables_dir: str, run_id: str | None = None,
@@ -201,27 +153,27 @@ def backfill_handoff(spark: SparkSession, tables_dir: str, cut_seq: int | None =
     Prices at or below the cut are enriched as of their event time from
     versions at or below it; later rows are streamed, each key starting from
     its version of largest seq at or below the cut.  Both parts go to one
-    table; each price appears once."""
+    table; each price appears once. The cut and the batch part are those of the
+    first run, also if it was stopped and more prices came since."""
     base = job_dir(spark, "backfill_handoff", run_id)
-    products = read_table(spark, tables_dir, "products")
-    prices = read_table(spark, tables_dir, "prices")
-    if cut_seq is None:
-        cut_seq = int(prices.select(F.percentile_approx("seq", 0.5, 100_000)).first()[0])
-    batch_marker = f"{base}/rows/batch=-1"
-    if not _exists(spark, batch_marker):
-        history = priced_products(products.where(F.col("seq") <= cut_seq), prices.where(F.col("seq") <= cut_seq))
-        history.write.mode("overwrite").parquet(batch_marker)
+    products = read_table_files(spark, tables_dir, "products")
+    prices = read_table_files(spark, tables_dir, "prices")
+    median = F.percentile_approx("seq", 0.5, 100_000)
+    cut = made_once(spark, f"{base}/cut", lambda: prices.agg(
+        F.coalesce(median if cut_seq is None else F.lit(cut_seq), F.lit(0)).cast("long").alias("seq")))
+    cut_seq = cut.first()["seq"]
+    made_once(spark, f"{base}/rows/batch=-1", lambda: priced_products(
+        products.where(F.col("seq") <= cut_seq), prices.where(F.col("seq") <= cut_seq)))
     start = products.where((F.col("seq") <= cut_seq) & F.col("product_id").isNotNull() & F.col("created_at").isNotNull())
     start = start.groupBy("product_id").agg(F.max(F.struct("seq", "name", "created_at")).alias("_v")).select(
         "product_id", F.col("_v.name").alias("name"), F.col("_v.created_at").alias("created_at"),
         F.col("_v.seq").alias("seq"))
     live_products = stream_table(spark, tables_dir, "products", max_files).where(F.col("seq") > cut_seq)
     live_prices = stream_table(spark, tables_dir, "prices", max_files).where(F.col("seq") > cut_seq)
-    hot = hot_products(prices.where(F.col("product_id").isNotNull()))
+    hot = first_hot_products(spark, tables_dir, base)
     return run_enrichment(spark, live_products, live_prices, base, initial_products=start, hot_keys=hot)
 
 
-
 # Reference SQL for the final tables whose content does not depend on timing.
 DEDUP_STREAM_SQL = "SELECT DISTINCT product_id, amount, created_at, seq FROM prices"
 
