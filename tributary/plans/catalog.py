@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tributary.config import job_dir
 from tributary.operators.temporal import latest_per_key, validity_intervals
+from tributary.sinks.table import store_table, write_table
 from tributary.sources import feeds
 
 AT_MS = 1750032000000  # 2025-06-16 00:00 UTC, the default snapshot instant
@@ -21,14 +23,14 @@ DAY_MS = 86_400_000
 
 def _feed_job(spark: SparkSession, tables_dir: str, name: str, cols: list[str],
               quarantine_path: str | None) -> DataFrame:
-    if quarantine_path:
-        feeds.quarantine(spark, tables_dir, name).write.mode("append").parquet(quarantine_path)
+    quarantine_path = quarantine_path or job_dir(spark, f"{name}_quarantine")
+    write_table(feeds.quarantine(spark, tables_dir, name), quarantine_path, mode="append")
     return feeds.feed(spark, tables_dir, name).select(*cols, "event_time")
 
 
 def product_feed(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Valid, distinct product versions with event time; invalid rows go to
-    ``quarantine_path`` with a reason when it is given."""
+    ``quarantine_path`` with a reason, by default below the checkpoint folder."""
     return _feed_job(spark, tables_dir, "products", ["product_id", "name", "created_at", "seq"], quarantine_path)
 
 
@@ -80,13 +82,15 @@ def catalog_as_of(spark: SparkSession, tables_dir: str, at_ms: int = AT_MS) -> D
     return catalog_as_of_df(feeds.product_feed(spark, tables_dir), at_ms)
 
 
-def product_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each product version valid until the next version of its product."""
+def product_versions(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Each product version valid until the next version of its product, stored as
+    a table at ``path`` (by default below the checkpoint folder)."""
     v = feeds.validated(feeds.read_table(spark, tables_dir, "products"), "products", dedup=False,
                         with_event_time=False)
     iv = validity_intervals(v, "product_id", ["seq", "name"])
-    return iv.select("product_id", "seq", "name", "valid_from", "valid_to",
-                     F.col("valid_to").isNull().alias("is_current"))
+    history = iv.select("product_id", "seq", "name", "valid_from", "valid_to",
+                        F.col("valid_to").isNull().alias("is_current"))
+    return store_table(history, path or job_dir(spark, "product_versions"))
 
 
 def tax_rate_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.config import job_dir
 from tributary.functions.columns import epoch_seconds, sanitize_path, utc_hour, value_text
 from tributary.operators import commerce, enrich
 from tributary.plans import catalog as catalog_plans
 from tributary.plans.enrichment import PRICED_PRODUCTS_BATCH_SQL
+from tributary.sinks.table import store_table
 from tributary.sources import feeds
 
 
@@ -29,9 +31,10 @@ def purchase_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders_df(spark, tables_dir)
 
 
-def sales_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Taxed order totals per product and country."""
-    return commerce.sales_ledger(orders_df(spark, tables_dir))
+def sales_ledger(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Taxed order totals per product and country, stored as a table at ``path``
+    (by default below the checkpoint folder)."""
+    return store_table(commerce.sales_ledger(orders_df(spark, tables_dir)), path or job_dir(spark, "sales_ledger"))
 
 
 def unpriced_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

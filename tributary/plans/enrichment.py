@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tributary.config import job_dir
 from tributary.operators import enrich
+from tributary.sinks.table import store_table
 from tributary.sources.feeds import read_table
 
 
@@ -17,16 +19,18 @@ def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
     return read_table(spark, tables_dir, "products"), read_table(spark, tables_dir, "prices")
 
 
-def priced_products_batch(spark: SparkSession, tables_dir: str, grace_ms: int = 5000) -> DataFrame:
+def priced_products_batch(spark: SparkSession, tables_dir: str, grace_ms: int = 5000,
+                          path: str | None = None) -> DataFrame:
     """Backfill of the enrichment job: every price with the product version
-    current at its event time; early prices wait ``grace_ms`` for a version."""
-    products, prices = _tables(spark, tables_dir)
-    return enrich.priced_products(products, prices, grace_ms=grace_ms)
+    current at its event time; early prices wait ``grace_ms`` for a version. The
+    rows are stored as a table at ``path`` (by default below the checkpoint folder)."""
+    return store_table(enrich_asof_deferred(spark, tables_dir, grace_ms), path or job_dir(spark, "priced_products_batch"))
 
 
 def enrich_asof_deferred(spark: SparkSession, tables_dir: str, grace_ms: int = 5000) -> DataFrame:
     """As-of join with a grace period for early prices."""
-    return priced_products_batch(spark, tables_dir, grace_ms)
+    products, prices = _tables(spark, tables_dir)
+    return enrich.priced_products(products, prices, grace_ms=grace_ms)
 
 
 def enrich_asof(spark: SparkSession, tables_dir: str) -> DataFrame:

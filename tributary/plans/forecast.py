@@ -50,9 +50,7 @@ def demand_forecast(spark: SparkSession, tables_dir: str, history_days: int = 7,
     start = next_day - F.lit(history_days * MS_PER_DAY)
     recent = r.where((F.col("created_at") >= start) & (F.col("created_at") < next_day))
     hod = (F.pmod(F.col("created_at"), F.lit(MS_PER_DAY)) / F.lit(MS_PER_HOUR)).cast("int")
-    per_hour = recent.groupBy("country_code", hod.alias("hour_of_day")).agg(F.count(F.lit(1)).alias("_n"))
-    forecast = per_hour.select(
-        "country_code",
-        F.timestamp_millis(next_day + F.col("hour_of_day") * F.lit(MS_PER_HOUR)).alias("hour_start"),
+    counts = recent.groupBy("country_code").agg(F.array(*[F.count_if(hod == h) for h in range(24)]).alias("_counts"))
+    return counts.select("country_code", F.posexplode("_counts").alias("_hour", "_n")).select(
+        "country_code", F.timestamp_millis(next_day + F.col("_hour") * F.lit(MS_PER_HOUR)).alias("hour_start"),
         (F.col("_n") / F.lit(history_days)).alias("forecast_requests"))
-    return forecast

@@ -7,10 +7,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.config import job_dir
 from tributary.operators import metrics as ops
 from tributary.operators.enrich import priced_products
 from tributary.operators.temporal import neighbour
 from tributary.sinks import graphite
+from tributary.sinks.table import store_table, write_table
 from tributary.sources.feeds import read_table
 
 PRICED_PREFIX = "product_with_latest_price"
@@ -20,8 +22,12 @@ def parsed_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.parse_lines(read_table(spark, tables_dir, "metric_log"))[0]
 
 
-def metric_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid metric lines as points (duplicates kept)."""
+def metric_log_parse(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
+    """Valid metric lines as points (duplicates kept). Other lines are stored with
+    the reason, and counted by reason, below the checkpoint folder."""
+    base = job_dir(spark, "metric_log_parse", run_id)
+    bad = store_table(metric_log_quarantine(spark, tables_dir), f"{base}/quarantine")
+    write_table(ops.quarantine_counts(bad), f"{base}/quarantine_counts")
     return parsed_points(spark, tables_dir)
 
 
@@ -66,10 +72,15 @@ def priced_points(priced: DataFrame, prefix: str = PRICED_PREFIX) -> DataFrame:
     return ops.row_points(p, prefix, "name").select("seq", "path", "value", "epoch_s", "line")
 
 
-def priced_product_metrics(spark: SparkSession, tables_dir: str, prefix: str = PRICED_PREFIX) -> DataFrame:
-    """The metric point the enrichment tap sends for each priced product row."""
+def priced_product_metrics(spark: SparkSession, tables_dir: str, prefix: str = PRICED_PREFIX,
+                           endpoint: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Send a metric point for each priced product row to ``endpoint`` (by default
+    files below the checkpoint folder) and return the points."""
+    base = job_dir(spark, "priced_product_metrics", run_id)
     priced = priced_products(read_table(spark, tables_dir, "products"), read_table(spark, tables_dir, "prices"))
-    return priced_points(priced, prefix)
+    points = store_table(priced_points(priced, prefix), f"{base}/points")
+    graphite.send_points(points.select("path", "value", "epoch_s"), endpoint or f"file://{base}/lines")
+    return points
 
 
 def graphite_sink_df(spark: SparkSession, points: DataFrame, endpoint: str) -> DataFrame:

@@ -21,11 +21,16 @@ PRICED_RECORD_FIELDS = ["product_id", "name", "amount", "product_created_at", "p
 REQUEST_FIELDS = ["product_id", "country_code", "created_at", "seq"]
 
 
-def priced_products_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The backfilled priced products as records of topic product_with_price:
-    key product_id, JSON value, event time in a header."""
+def priced_products_topic(spark: SparkSession, tables_dir: str, run_id: str | None = None,
+                          kafka_options: dict | None = None) -> DataFrame:
+    """Append the backfilled priced products to topic product_with_price (or to
+    files where no broker exists) and return the records: key product_id, JSON
+    value, event time in a header."""
     priced = priced_products(read_table(spark, tables_dir, "products"), read_table(spark, tables_dir, "prices"))
-    return to_records(priced, "product_id", PRICED_RECORD_FIELDS, topic=PRICED_TOPIC)
+    records = to_records(priced, "product_id", PRICED_RECORD_FIELDS, topic=PRICED_TOPIC)
+    path = f"{job_dir(spark, 'priced_products_topic', run_id)}/records"
+    write_records(records, path, kafka_options)
+    return records if kafka_options else read_records(spark, path)
 
 
 def topic_sink(spark: SparkSession, tables_dir: str, run_id: str | None = None,

@@ -18,3 +18,9 @@ def write_table(df: DataFrame, path: str, partition_by_day: str | None = None, m
         df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
     else:
         df.write.mode(mode).parquet(path)
+
+
+def store_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new table and return the stored rows."""
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
