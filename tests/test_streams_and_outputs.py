@@ -83,7 +83,8 @@ def test_backfill_handoff_each_price_once(spark, sf001):
     seqs = [r["seq"] for r in out.select("seq").collect()]
     assert len(seqs) == len(set(seqs))
     batch = catalog.price_feed(spark, sf001).count()
-    assert 0 < len(seqs) <= batch + 100
+    # Only prices that waited together at one millisecond are fewer than delivered.
+    assert 0.95 * batch < len(seqs) <= batch + 100
 
 
 def _rank_ok(values, q, got):
