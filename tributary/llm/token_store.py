@@ -12,12 +12,15 @@ tasks that finished.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import islice
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -34,11 +37,19 @@ TOKENIZER = "word_bpe_49k.json"
 END = 1
 # Documents in one part of the index, and words whose ids a task remembers.
 KEYS_PER_PART = 1 << 14
-REMEMBERED_WORDS = 1 << 18
+REMEMBERED_WORDS = 1 << 19
+# Texts whose new words are encoded together.
+GROUP_BYTES = 1 << 20
+# Normalisation steps that leave a lower-case word in composed form as it is.
+PLAIN_STEPS = [{"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}]
 
 
 class _Encoder:
-    """A tokenizer that remembers the ids of words."""
+    """A tokenizer that remembers the ids of words.
+
+    Most words are lower-case letters, perhaps with a full stop or comma. If the
+    vocabulary marks the ends of words, many of them are encoded in one call,
+    without the normalisation that would not change them."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
@@ -46,22 +57,45 @@ class _Encoder:
         self.known: dict[bytes, bytes] = {}
         special = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
         self.mark, self.marker = special[0] if special else (None, None)
+        rules = json.loads(definition)
+        steps = (rules["normalizer"] or {}).get("normalizers", [rules["normalizer"]])
+        self.lowers, self.plain = {"type": "Lowercase"} in steps, None
+        if (suffix := rules["model"].get("end_of_word_suffix")) and all(step in PLAIN_STEPS for step in steps):
+            self.plain = Tokenizer.from_str(json.dumps(rules | {"normalizer": None}))
+            self.is_end = np.zeros(self.tokenizer.get_vocab_size(), bool)
+            self.is_end[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
     def learn(self, words: list[bytes]) -> None:
-        """Encode new words: in one call with a special token between them, or
-        one by one where there is none or a word holds it."""
-        texts = [w.decode() for w in words]
+        plain, pieces, others = [], [], []
+        for word in words:
+            text = word.decode()
+            letters = text[:-1] if text[-1] in ".," else text
+            if self.plain and letters.isalpha() and text == text.lower() and is_normalized("NFC", text):
+                plain.append(word)
+                pieces.append(1 if letters is text else 2)
+            else:
+                others.append(word)
+        if plain:
+            ids = np.array(self._ids([b" ".join(plain).decode()], self.plain)[0], self.kind)
+            ends = np.flatnonzero(self.is_end[ids]) + 1
+            if len(ends) == sum(pieces):
+                self._remember(plain, ids, [0, *(last := ends[np.cumsum(pieces) - 1]).tolist()], last.tolist())
+            else:
+                others += plain
+        texts = [w.decode() for w in others]
         if self.marker and not any(self.marker in t for t in texts):
             ids = np.array(self._ids([f" {self.marker} ".join(texts)])[0], self.kind)
             ends = np.flatnonzero(ids == self.mark)
-            raw, width = ids.tobytes(), self.kind.itemsize
-            starts, ends = [0, *((ends + 1) * width).tolist()], [*(ends * width).tolist(), len(raw)]
-            self.known.update(zip(words, map(raw.__getitem__, map(slice, starts, ends)), strict=True))
+            self._remember(others, ids, [0, *(ends + 1).tolist()], [*ends.tolist(), len(ids)])
         else:
-            self.known.update((w, np.array(i, self.kind).tobytes()) for w, i in zip(words, self._ids(texts), strict=True))
+            self.known.update((w, np.array(i, self.kind).tobytes()) for w, i in zip(others, self._ids(texts), strict=True))
+
+    def _remember(self, words: list[bytes], ids: np.ndarray, starts: list[int], ends: list[int]) -> None:
+        raw, width = ids.tobytes(), self.kind.itemsize
+        self.known.update((word, raw[a * width : b * width]) for word, a, b in zip(words, starts, ends))
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[list[int]]:
+        return [e.ids for e in (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)]
 
 
 @lru_cache(maxsize=2)
@@ -69,19 +103,39 @@ def _encoder(definition: str) -> _Encoder:
     return _Encoder(definition)
 
 
-def encode(text: str | None, definition: str, end: int = END) -> bytes:
-    """Ids of the whole text and ``end`` as little-endian integers of 2 bytes, or
-    4 if the vocabulary needs them.
+def encode_all(texts: Iterable[str | None], definition: str, end: int = END) -> Iterator[bytes]:
+    """For each text the ids of all of it and ``end``, as little-endian integers of
+    2 bytes, or 4 if the vocabulary needs them.
 
     The tokenizer never joins characters across white space, so each distinct
-    word is encoded once and its ids are remembered."""
+    word is encoded once, together with those of other texts, and remembered."""
     encoder = _encoder(definition)
-    words = (text or "").encode("utf-8", "replace").split()
-    if len(encoder.known) > REMEMBERED_WORDS:
-        encoder.known.clear()
-    if new := list(set(words).difference(encoder.known)):
-        encoder.learn(new)
-    return b"".join(map(encoder.known.__getitem__, words)) + np.array([end], encoder.kind).tobytes()
+    closing = np.array([end], encoder.kind).tobytes()
+
+    def encoded(group: list[list[bytes]]) -> Iterator[bytes]:
+        if len(encoder.known) > REMEMBERED_WORDS:
+            # The words met first are mostly the frequent ones.
+            encoder.known = dict(islice(encoder.known.items(), REMEMBERED_WORDS // 2))
+        if new := list(set().union(*group).difference(encoder.known)):
+            encoder.learn(new)
+        for words in group:
+            yield b"".join(map(encoder.known.__getitem__, words)) + closing
+
+    group, size = [], 0
+    for text in texts:
+        raw = (text or "").encode("utf-8", "replace")
+        # In lower case, text that resembles a special token could turn into one.
+        group.append((raw.lower() if encoder.lowers and b"<" not in raw else raw).split())
+        size += len(raw)
+        if size > GROUP_BYTES:
+            yield from encoded(group)
+            group, size = [], 0
+    yield from encoded(group)
+
+
+def encode(text: str | None, definition: str, end: int = END) -> bytes:
+    """``encode_all`` of one text."""
+    return next(encode_all([text], definition, end))
 
 
 # ---- the perfect hash
@@ -213,8 +267,8 @@ def write_tokens(docs: DataFrame, definition: str, end: int = END) -> TokenStore
             position, copy, last = 0, 0, object()
             for frame in frames:
                 rows = []
-                for missing, doc_id, text in zip(frame["doc_id"].isna(), frame["doc_id"], frame["text"], strict=True):
-                    key, ids = None if missing else int(doc_id), encode(text, definition, end)
+                for missing, doc_id, ids in zip(frame["doc_id"].isna(), frame["doc_id"], encode_all(frame["text"], definition, end), strict=True):
+                    key = None if missing else int(doc_id)
                     copy, last = copy + 1 if key == last else 0, key
                     out.write(ids)
                     rows.append((key, copy, position, len(ids) // width))
