@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,31 +29,53 @@ from tributary.llm.common import read_table
 # Words a step, and most steps a passage. An item is compared with passages of
 # about its own length; of a longer one the beginning is looked for first.
 STEP, STEPS = 12, 8
-# Latent dimensions, and random directions beyond them that steady the decomposition.
-DIMENSIONS, EXTRA = 128, 16
+# Latent dimensions, and the random sums of passages that they are found from.
+DIMENSIONS, BUCKETS = 128, 512
 CLOSE = 0.6
 # Shares of an item's words that must appear in order, and of its rarest words.
 IN_ORDER, ANSWER, RAREST = 0.6, 0.5, 8
 # Items compared in one pass over the documents, and words handled at once.
 ITEMS = 20_000
 CHUNK_WORDS = 1 << 17
+PUNCTUATION = b".,;:!?\"'()[]"
+REMEMBERED_WORDS = 1 << 18
 
 
 def words_of(text: str | None) -> list[bytes]:
     """Lower-cased words without punctuation around them."""
-    return [w for w in (w.strip(b".,;:!?\"'()[]") for w in (text or "").lower().encode("utf-8", "replace").split()) if w]
+    return [w for w in (w.strip(PUNCTUATION) for w in _raw_words(text)) if w]
 
 
-def _chunks(texts: pd.Series, number: dict[bytes, int]) -> Iterator[tuple[list[int], list[int], np.ndarray]]:
+def _raw_words(text: str | None) -> list[bytes]:
+    return (text or "").lower().encode("utf-8", "replace").split()
+
+
+class _Numbers(dict):
+    """Numbers of words as they stand in a text; -1 if one is only punctuation."""
+
+    def __init__(self, number: dict[bytes, int]):
+        self.number = number
+
+    def __missing__(self, raw: bytes) -> int:
+        word = raw.strip(PUNCTUATION)
+        found = self.number.get(word, len(self.number)) if word else -1
+        if len(self) < REMEMBERED_WORDS:
+            self[raw] = found
+        return found
+
+
+def _chunks(texts: pd.Series, numbers: _Numbers) -> Iterator[tuple[list[int], list[int], np.ndarray]]:
     """Groups of texts as (rows, first step of each, word numbers by step).
 
     A text starts on a new step and is followed by enough empty steps to keep
     its passages its own; unknown words have the last number."""
-    unknown, rows, starts, parts, size = len(number), [], [], [], 0
+    unknown, rows, starts, parts, size = len(numbers.number), [], [], [], 0
     for row, text in enumerate(texts):
-        words = words_of(text)
+        raw = _raw_words(text)
+        words = np.fromiter(map(numbers.__getitem__, raw), np.int32, len(raw))
+        words = words[words >= 0]
         ids = np.full((-(-len(words) // STEP) + STEPS) * STEP, unknown, np.int32)
-        ids[: len(words)] = [number.get(w, unknown) for w in words]
+        ids[: len(words)] = words
         rows.append(row)
         starts.append(size // STEP)
         parts.append(ids)
@@ -77,55 +100,49 @@ class LatentSpace:
 def fit(docs: DataFrame, items: list[str]) -> LatentSpace:
     """Decompose the TF-IDF matrix of all passages of ``docs`` in one pass.
 
-    For the passages A and a random matrix R, every task adds up A'(A R) and the
-    passages that hold each word; the sum gives the leading directions of A'A."""
+    Every passage is added to one of BUCKETS random rows, with a random sign. The
+    rows keep the leading directions of the whole matrix, and their number doesn't
+    grow with the passages."""
     number = {w: i for i, w in enumerate(sorted({w for t in items for w in words_of(t)}))}
     size = len(number)
-    random = np.random.default_rng(7).standard_normal((size + 1, DIMENSIONS + EXTRA)).astype(np.float32)
-    random[size] = 0
 
     def sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, frequency, passages = np.zeros((size, DIMENSIONS + EXTRA)), np.zeros(size, np.int64), 0
+        """The rows, and after them how many passages have each word, and how many there are."""
+        random = np.random.default_rng(TaskContext.get().partitionId())
+        sums, numbers = np.zeros((BUCKETS + 1, size + 1), np.int32), _Numbers(number)
         for frame in frames:
-            for _, _, steps in _chunks(frame["text"], number):
+            for _, _, steps in _chunks(frame["text"], numbers):
                 ids = steps[: len(steps) // STEPS * STEPS].reshape(-1, STEP * STEPS)
                 passage, place = np.nonzero(ids < size)
-                cell, count = np.unique(passage * size + ids[passage, place], return_counts=True)
-                passage, word = cell // size, cell % size
-                if not len(cell):
-                    continue
-                first = np.flatnonzero(np.diff(passage, prepend=-1))
-                sums = np.add.reduceat(random[word] * count[:, None].astype(np.float32), first)
-                mixed = sums[np.searchsorted(passage[first], passage)] * count[:, None].astype(np.float32)
-                order = np.argsort(word, kind="stable")
-                start = np.flatnonzero(np.diff(word[order], prepend=-1))
-                total[word[order][start]] += np.add.reduceat(mixed[order], start)
-                frequency += np.bincount(word, minlength=size)
-                passages += len(first)
-        for i in np.flatnonzero(frequency):
-            yield pd.DataFrame({"word": [i], "frequency": [frequency[i]], "passages": 0, "total": [total[i]]})
-        yield pd.DataFrame({"word": [-1], "frequency": [0], "passages": [passages], "total": [np.zeros(0)]})
-
-    parts = docs.select("text").mapInPandas(sketch, "word int, frequency long, passages long, total array<double>")
-    sums = parts.groupBy("word").agg(F.sum("frequency").alias("frequency"), F.sum("passages").alias("passages"),
-                                     *[F.sum(F.get("total", F.lit(i))).alias(f"t{i}") for i in range(DIMENSIONS + EXTRA)]).toPandas()
-    passages = int(sums["passages"].sum())
-    sums = sums[sums["word"] >= 0]
-    frequency, product = np.zeros(size), np.zeros((size, DIMENSIONS + EXTRA))
-    frequency[sums["word"]] = sums["frequency"]
-    product[sums["word"]] = sums.iloc[:, 3:].to_numpy(float)
-    idf = np.log((passages + 1) / (frequency + 1)) + 0.1
-    # A'A is close to P (R'P)^-1 P' for P = A'A R: take its root, weigh the words, and decompose.
-    values, directions = np.linalg.eigh((random[:size].T @ product + product.T @ random[:size]) / 2)
-    strong = values > 1e-6 * max(values.max(initial=0), 1e-9)
-    root = product @ directions[:, strong] / np.sqrt(values[strong])
-    left = np.linalg.svd(idf[:, None] * root, full_matrices=False)[0][:, :DIMENSIONS] if strong.any() else np.zeros((size, 1))
-    return LatentSpace(number, idf, np.vstack([idf[:, None] * left, np.zeros(left.shape[1])]).astype(np.float32))
-
-
-def common_subsequence(a: list[bytes], b: list[bytes]) -> int:
+                word = ids[passage, place]
+                bucket, sign = random.integers(0, BUCKETS, len(ids)), random.choice(np.array([-1, 1], np.int32), len(ids))
+                np.add.at(sums.reshape(-1), bucket[passage] * (size + 1) + word, sign[passage])
+                held = np.unique(passage * size + word)
+                sums[BUCKETS, :size] += np.bincount(held % size, minlength=size).astype(np.int32)
+                sums[BUCKETS, size] += len(np.unique(passage))
+        filled = np.flatnonzero(sums.any(axis=1))
+        yield pd.DataFrame({"bucket": filled, "sums": [row.tobytes() for row in sums[filled]]})
+
+    def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total: dict[int, np.ndarray] = {}
+        for frame in frames:
+            for bucket, sums in zip(frame["bucket"], frame["sums"], strict=True):
+                total[bucket] = total.get(bucket, 0) + np.frombuffer(sums, np.int32).astype(np.int64)
+        yield pd.DataFrame({"bucket": list(total), "sums": [sums.tobytes() for sums in total.values()]})
+
+    parts = docs.select("text").mapInPandas(sketch, "bucket int, sums binary")
+    matrix = np.zeros((BUCKETS + 1, size + 1))
+    for bucket, sums in parts.repartition("bucket").mapInPandas(add_up, "bucket int, sums binary").collect():
+        matrix[bucket] = np.frombuffer(sums, np.int64)
+    idf = np.log((matrix[-1, size] + 1) / (matrix[-1, :size] + 1)) + 0.1
+    _, strength, directions = np.linalg.svd(matrix[:-1, :size] * idf, full_matrices=False)
+    directions = directions[:DIMENSIONS] * (strength[:DIMENSIONS, None] > 1e-6 * max(strength[0], 1e-9))
+    return LatentSpace(number, idf, np.vstack([idf[:, None] * directions.T, np.zeros(len(directions))]).astype(np.float32))
+
+
+def common_subsequence(a: list[int], b: list[int]) -> int:
     """Length of the longest common subsequence: one bit per word of ``a``."""
-    places: dict[bytes, int] = {}
+    places: dict[int, int] = {}
     for i, w in enumerate(a):
         places[w] = places.get(w, 0) | 1 << i
     full = row = (1 << len(a)) - 1
@@ -139,6 +156,20 @@ def _direction(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=-1, keepdims=True), 1e-9)
 
 
+def _has_answer(words: np.ndarray, begin: np.ndarray, end: np.ndarray, item: np.ndarray, answers: list[np.ndarray]) -> np.ndarray:
+    """Whether ``words[begin:end]`` has enough words of the answer to each ``item``."""
+    place = np.sort(words.astype(np.int64) * len(words) + np.arange(len(words)))
+    enough = np.zeros(len(item), bool)
+    order = np.argsort(item, kind="stable")
+    for same in np.split(order, np.flatnonzero(np.diff(item[order])) + 1) if len(item) else []:
+        first = answers[item[same[0]]].astype(np.int64)[:, None] * len(words)
+        # The next place of each answer word at or after the beginning.
+        found = np.searchsorted(place, first + begin[same])
+        held = place[np.minimum(found, len(place) - 1)]
+        enough[same] = ((found < len(place)) & (held < first + end[same])).sum(axis=0) >= ANSWER * len(first)
+    return enough
+
+
 def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, in_order (share of the item's words that the document has
     in order) for every benchmark item that a row of ``docs`` contains.
@@ -148,7 +179,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     repeated item is found under each of its ids, in each of the repeated rows."""
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     rows = [r for r in benchmark.select("item_id", "text", answer.cast("string").alias("answer")).toLocalIterator() if words_of(r.text)]
-    space = fit(docs, [r.text for r in rows]) if rows else None
+    space = fit(docs, [text for r in rows for text in (r.text, r.answer)]) if rows else None
     result = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, in_order double")
     for start in range(0, len(rows), ITEMS):
         result = result.union(_search(docs, space, rows[start : start + ITEMS]))
@@ -156,19 +187,19 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _search(docs: DataFrame, space: LatentSpace, rows: list) -> DataFrame:
-    items = [words_of(r.text) for r in rows]
-    numbered = [np.array([space.number[w] for w in words]) for words in items]
+    numbered = [np.array([space.number[w] for w in words_of(r.text)]) for r in rows]
     lengths = np.array([min(STEPS, -(-len(n) // STEP)) for n in numbered])
     directions = _direction(np.stack([space.vectors[n[: STEP * STEPS]].sum(axis=0) for n in numbered]))
-    answers = [set(words_of(r.answer)) or {words[i] for i in np.argsort(-space.idf[n], kind="stable")[:RAREST]}
-               for r, words, n in zip(rows, items, numbered, strict=True)]
-    shared = docs.sparkSession.sparkContext.broadcast((space, lengths, directions, items, answers, [r.item_id for r in rows]))
+    answers = [np.unique([space.number[w] for w in words_of(r.answer)] or n[np.argsort(-space.idf[n], kind="stable")[:RAREST]])
+               for r, n in zip(rows, numbered, strict=True)]
+    shared = docs.sparkSession.sparkContext.broadcast((space, lengths, directions, numbered, answers, [r.item_id for r in rows]))
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         space, lengths, directions, items, answers, ids = shared.value
+        numbers, words_in = _Numbers(space.number), np.array([len(n) for n in items])
         for frame in frames:
             found = []
-            for members, starts, steps in _chunks(frame["text"], space.number):
+            for members, starts, steps in _chunks(frame["text"], numbers):
                 sums = np.zeros((len(steps), space.vectors.shape[1]), np.float32)
                 for column in steps.T:
                     sums += space.vectors[column]
@@ -179,22 +210,19 @@ def _search(docs: DataFrame, space: LatentSpace, rows: list) -> DataFrame:
                     if len(group := np.flatnonzero(lengths == length)):
                         step, item = np.nonzero(_direction(passages) @ directions[group].T >= CLOSE)
                         close.append(np.stack([step, group[item]], axis=1))
-                close = np.concatenate(close)
-                close = close[np.argsort(close[:, 0], kind="stable")]
-                owner = np.searchsorted(starts, close[:, 0], side="right") - 1
+                step, item = np.concatenate(close).T
+                owner = np.searchsorted(starts, step, side="right") - 1
+                # A step more on either side: the passage may cut the item.
+                bounds = np.append(starts, len(steps)) * STEP
+                begin = np.maximum(bounds[owner], (step - 1) * STEP)
+                end = np.minimum(bounds[owner + 1], (step + 2) * STEP + words_in[item])
+                words = steps.reshape(-1)
+                answered = np.flatnonzero(_has_answer(words, begin, end, item, answers))
                 best: dict[tuple[int, int], float] = {}
-                words, last = [], -1
-                for member, (step, item) in zip(owner.tolist(), close.tolist(), strict=True):
-                    key = (members[member], item)
-                    if best.get(key, 0.0) == 1.0:
-                        continue
-                    if member != last:
-                        words, last = words_of(frame["text"].iloc[members[member]]), member
-                    # A step more on either side: the passage may cut the item.
-                    at = (step - starts[member]) * STEP
-                    near = words[max(0, at - STEP) : at + len(items[item]) + 2 * STEP]
-                    if len(answers[item].intersection(near)) >= ANSWER * len(answers[item]):
-                        best[key] = max(best.get(key, 0.0), common_subsequence(items[item], near) / len(items[item]))
+                for i in answered.tolist():
+                    key, wanted = (members[owner[i]], int(item[i])), items[item[i]].tolist()
+                    if best.get(key, 0.0) < 1.0:
+                        best[key] = max(best.get(key, 0.0), common_subsequence(wanted, words[begin[i] : end[i]].tolist()) / len(wanted))
                 found += [(frame["doc_id"].iloc[row], ids[item], share) for (row, item), share in best.items() if share >= IN_ORDER]
             yield pd.DataFrame(found, columns=["doc_id", "item_id", "in_order"])
 
