@@ -37,7 +37,7 @@ TOKENIZER = "word_bpe_49k.json"
 END = 1
 # Documents in one part of the index, and words whose ids a task remembers.
 KEYS_PER_PART = 1 << 14
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 1 << 17
 # Texts whose new words are encoded together.
 GROUP_BYTES = 1 << 20
 # Normalisation steps that leave a lower-case word in composed form as it is.
