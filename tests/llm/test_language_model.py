@@ -55,6 +55,17 @@ def test_probabilities_after_a_word_sum_to_one(spark):
     assert 0 < sum(score[t] for t in score) <= 1.0001
 
 
+def test_pairs_of_rarer_words_count(spark, monkeypatch):
+    """A text's score doesn't depend on how many words every worker holds, and a
+    known pair of rare words makes it likelier."""
+    train = spark.createDataFrame([(i, f"the the the left{i} right{i} the") for i in range(50)], "doc_id long, text string")
+    texts = spark.createDataFrame([(i, f"left{i} right{(i + i % 2) % 50}") for i in range(50)], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in lm.score_documents(texts, train).collect()}
+    assert min(score[i] for i in range(0, 50, 2)) > 0.5 + sorted(score[i] for i in range(1, 50, 2))[12]
+    monkeypatch.setattr(lm, "FREQUENT_WORDS", 2)
+    assert {r.doc_id: r.score for r in lm.score_documents(texts, train).collect()} == pytest.approx(score)
+
+
 def test_filter_finds_every_entry_and_few_others(spark):
     random = np.random.default_rng(2)
     pair, n = np.unique(random.integers(0, 1 << 40, 30_000)), None

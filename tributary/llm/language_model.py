@@ -13,16 +13,16 @@ share of all words (Witten-Bell smoothing):
     P(w | v) = n(v, w) / d(v) + (1 - s(v) / d(v)) * P(w)
 
 with s(v) the sum of n(v, .) as the filter has them and d(v) the number of
-times v occurs plus its number of different followers. Pairs are counted among
-the most frequent words; rarer ones take the second term only. Their own
-counts, which no worker could hold, come from a join.
+times v occurs plus its number of different followers. All pairs are counted;
+words and pairs go by 64-bit hashes. Every worker holds the totals of the most
+frequent words; those of rarer ones, which no worker could hold, come from a join.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -35,8 +35,9 @@ from tributary.llm.common import read_table, stored
 FOLDS = 10
 # Stands for the end of a text, and for the start of the next; no word has white space.
 END = b"\n"
-# Words whose pairs are counted and whose counts every worker holds.
+# Words whose totals every worker holds.
 FREQUENT_WORDS = 50_000
+TOTALS = ["n", "followers", "kept"]
 ADDED = 0.1
 # Counts are kept to within this factor.
 BASE = 2.0
@@ -55,48 +56,57 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % FOLDS == 0
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """word (binary), n over all texts of ``docs``."""
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
-        for frame in frames:
-            for text in frame["text"]:
-                counts.update(words_of(text))
-                if len(counts) > FLUSH:
-                    yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
-                    counts.clear()
-        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+def _groups(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
+    """Rows of ``frames`` with the hashes of their tokens and the number of each
+    text's tokens. An end comes before the first text, so that every token has one
+    before it."""
+    def group() -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
+        return frame.iloc[start:stop], pd.util.hash_array(np.array(words, object), categorize=False).view(np.int64), np.array(lengths)
 
-    return docs.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    for frame in frames:
+        start, words, lengths = 0, [END], []
+        for stop, text in enumerate(frame["text"], 1):
+            words += (found := words_of(text))
+            lengths.append(len(found))
+            if len(words) > 4 * FLUSH or stop == len(frame):
+                yield group()
+                start, words, lengths = stop, [END], []
 
 
-def _pairs(text: str | None, number: dict[bytes, int]) -> np.ndarray:
-    """Numbers of the tokens before which each pair ends; -1 is a rarer word."""
-    words = words_of(text)
-    return np.fromiter((number.get(w, -1) for w in [END, *words]), np.int64, len(words) + 1)
+def _pairs(words: np.ndarray) -> np.ndarray:
+    """Hashes of each word but the first with the one before it."""
+    return words[:-1] * np.int64(0x56E8FEB86659FD93) + words[1:]
 
 
-def count_pairs(docs: DataFrame, number: dict[bytes, int]) -> DataFrame:
-    """pair (first word's number << 32 | second's), n."""
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """first (hash of the first word), pair (hash of both), n over all texts of ``docs``."""
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, size = [], 0
 
         def counted() -> pd.DataFrame:
-            pair, n = np.unique(np.concatenate(waiting or [np.zeros(0, np.int64)]), return_counts=True)
-            return pd.DataFrame({"pair": pair, "n": n})
+            first, pair = (np.concatenate(x) for x in zip(*waiting, strict=True))
+            pair, at, n = np.unique(pair, return_index=True, return_counts=True)
+            return pd.DataFrame({"first": first[at], "pair": pair, "n": n})
+
+        for _, words, _ in _groups(frames):
+            waiting.append((words[:-1], _pairs(words)))
+            size += len(words)
+            if size > 16 * FLUSH:
+                yield counted()
+                waiting, size = [], 0
+        if waiting:
+            yield counted()
+
+    return docs.select("text").mapInPandas(count, "first long, pair long, n long").groupBy("first", "pair").agg(F.sum("n").alias("n"))
 
-        for frame in frames:
-            for text in frame["text"]:
-                ids = _pairs(text, number)
-                pairs = (ids[:-1] << 32 | ids[1:])[(ids[:-1] >= 0) & (ids[1:] >= 0)]
-                waiting.append(pairs)
-                size += len(pairs)
-                if size > 16 * FLUSH:
-                    yield counted()
-                    waiting, size = [], 0
-        yield counted()
 
-    return docs.select("text").mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+def word_totals(pairs: DataFrame) -> DataFrame:
+    """word (hash), n, followers (different ones), kept (sum of its pairs' counts as
+    the filter has them). Every token is the first of one pair."""
+    level = F.floor(F.log(BASE, F.col("n")) + 1e-9) + 1
+    kept = (F.pow(F.lit(BASE), level - 1) + F.pow(F.lit(BASE), level) - 1) / 2
+    return pairs.groupBy(F.col("first").alias("word")).agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("followers"), F.sum(kept).alias("kept"), F.sum(level).alias("entries"))
 
 
 # ---- the filter
@@ -174,112 +184,112 @@ def score_documents(docs: DataFrame, train: DataFrame | None = None) -> DataFram
 
     ``train`` is by default all rows that aren't held out. A null text is empty.
     An empty table gives no rows; without training text all words are unseen."""
-    train = docs.where(~held_out(F.col("doc_id"))) if train is None else train
-    spark = docs.sparkSession
-    counts = stored(count_words(train), "word_counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    scale = total + ADDED * (distinct + 1)
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
-    number = {bytes(r.word): i for i, r in enumerate(frequent)}
-    n_frequent = np.array([r.n for r in frequent], float)
-
-    pairs = stored(count_pairs(train, number), "pair_counts")
-    level = F.floor(F.log(BASE, F.col("n")) + 1e-9) + 1
-    kept = (F.pow(F.lit(BASE), level - 1) + F.pow(F.lit(BASE), level) - 1) / 2
-    followers = pairs.groupBy(F.shiftright("pair", 32).alias("first")).agg(F.count(F.lit(1)).alias("followers"), F.sum(kept).alias("kept")).toPandas()
-    entries = pairs.agg(F.coalesce(F.sum(level), F.lit(0))).first()[0]
-    weight, rest = np.ones(len(number) + 1), np.ones(len(number) + 1)
-    first = followers["first"].to_numpy(np.int64)
-    seen, sums = followers["followers"].to_numpy(float), followers["kept"].to_numpy(float)
-    weight[first] = 1 / (np.maximum(n_frequent[first], sums) + seen)
-    rest[first] = 1 - sums * weight[first]
-
-    share = np.append((n_frequent + ADDED) / scale, 1.0)
-    tables = spark.sparkContext.broadcast((number, share, weight, rest))
-
-    def word_scores(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Everything but the pairs: rarer words are listed for the join, and
-        count here as if their probability were 1."""
-        number, share, weight, rest = tables.value
-        for frame in frames:
-            rows = []
-            for text in frame["text"]:
-                words = words_of(text)
-                ids = _pairs(text, number)
-                rare = Counter(w for w, i in zip(words, ids[1:].tolist(), strict=True) if i < 0)
-                base = np.log10(share[ids[1:]]).sum()
-                rows.append((len(words), int((ids[1:] >= 0).sum()), base, base + np.log10(rest[ids[:-1]]).sum(), list(rare), list(rare.values())))
-            yield pd.concat([frame[["row", "doc_id", "held_out"]].reset_index(drop=True), pd.DataFrame(
-                rows, columns=["n_tokens", "n_known", "base", "score", "words", "times"])], axis=1)
+    with _no_old_shuffles(docs.sparkSession):
+        return _scored(docs, docs.where(~held_out(F.col("doc_id"))) if train is None else train)
+
+
+@contextmanager
+def _no_old_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop the shuffle files of each stored table as soon as it is
+    written: those of the pairs are larger than the texts."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def _scored(docs: DataFrame, train: DataFrame) -> DataFrame:
+    pairs = stored(count_pairs(train), "pair_counts")
+    totals = stored(word_totals(pairs), "word_totals")
+    total, distinct, entries = totals.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.coalesce(F.sum("entries"), F.lit(0))).first()
+    frequent = totals.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select("word", *TOTALS).toPandas().sort_values("word")
+    held = docs.sparkSession.sparkContext.broadcast((frequent["word"].to_numpy(np.int64), frequent[TOTALS].to_numpy(float)))
 
     # Names a row in every pass; equal rows share a name and their scores.
-    row = F.concat_ws(" ", "doc_id", F.hex(F.xxhash64("text")))
-    texts = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text", row.alias("row"))
-    scored = stored(texts.mapInPandas(word_scores, "row string, doc_id long, held_out boolean, n_tokens long, n_known long, "
-                                                  "base double, score double, words array<binary>, times array<long>"), "word_scores")
-    rare = scored.dropDuplicates(["row"]).select("row", F.explode(F.arrays_zip("words", "times")).alias("w")).select("row", F.col("w.words").alias("word"), F.col("w.times").alias("times"))
-    found = (rare.join(counts, "word", "left").withColumn("n", F.coalesce("n", F.lit(0))).groupBy("row").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-        F.sum(F.col("times") * F.log10((F.col("n") + ADDED) / scale)).alias("rare_score")))
-    gains = _pair_gains(texts, pairs, int(entries), tables)
-    known, of_rare, gain = (F.coalesce(c, F.lit(0)) for c in ("rare_known", "rare_score", "gain"))
-    return (scored.drop("words", "times").join(found, "row", "left").join(gains, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + known).alias("n_known"), F.lit(int(total)).alias("train_tokens"),
-        (F.col("base") + of_rare).alias("base_score"), (F.col("score") + of_rare + gain).alias("score")))
-
-
-def _pair_gains(texts: DataFrame, pairs: DataFrame, entries: int, tables) -> DataFrame:
-    """row, gain: what known pairs add to the log10 probability of each text."""
-    spark = texts.sparkSession
-    blocks = entries // BLOCK_ENTRIES + 1
-    stored_blocks = stored(_blocks(pairs, blocks), "filter_blocks")
-    passes = []
+    texts = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text", F.xxhash64("doc_id", "text").alias("row"))
+    blocks = int(entries) // BLOCK_ENTRIES + 1
+    filled = stored(_blocks(pairs.select("pair", "n"), blocks), "filter_blocks")
+    scores = _scores(_with_rarer_words(texts, totals, held), filled, blocks, held, total + ADDED * (distinct + 1))
+    return texts.drop("text").join(scores, "row").select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(int(total)).alias("train_tokens"), "base_score", "score")
+
+
+def _find(words: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which ``words`` are among the sorted ``known`` ones, and where."""
+    at = np.searchsorted(known, words)
+    found = at < len(known)
+    found[found] = known[at[found]] == words[found]
+    return found, at[found]
+
+
+def _with_rarer_words(texts: DataFrame, totals: DataFrame, held) -> DataFrame:
+    """row, text, and arrays of the text's words that not every worker holds, with their totals."""
+    def rarer(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame, words, lengths in _groups(frames):
+            rare = np.flatnonzero(~_find(words[1:], held.value[0])[0])
+            rows = np.repeat(frame["row"].to_numpy(), lengths)[rare]
+            yield pd.DataFrame({"row": rows, "word": words[1:][rare]}).drop_duplicates()
+
+    found = texts.select("row", "text").mapInPandas(rarer, "row long, word long").join(totals, "word")
+    lists = found.groupBy("row").agg(*(F.collect_list(c).alias(c) for c in ("word", *TOTALS)))
+    return stored(texts.select("row", "text").dropDuplicates(["row"]).join(lists, "row", "left"), "texts_with_totals")
+
+
+def _scores(texts: DataFrame, filled: DataFrame, blocks: int, held, scale: float) -> DataFrame:
+    """row, n_tokens, n_known, base_score, score."""
+    spark, passes = texts.sparkSession, []
     for start in range(0, blocks, BLOCKS):
         bits = np.zeros(min(BLOCKS, blocks - start) * BLOCK_BITS // 8, np.uint8)
-        for block, data in stored_blocks.where(F.col("block").between(start, start + BLOCKS - 1)).toLocalIterator():
+        for block, data in filled.where(F.col("block").between(start, start + BLOCKS - 1)).toLocalIterator():
             at = (block - start) * BLOCK_BITS // 8
             bits[at : at + BLOCK_BITS // 8] = np.frombuffer(data, np.uint8)
-        passes.append(_gains(texts, spark.sparkContext.broadcast(bits), blocks, start, tables))
-    gains = passes[0]
+        passes.append(_pass(texts, spark.sparkContext.broadcast(bits), blocks, start, held, scale))
+    if len(passes) == 1:
+        return passes[0].withColumn("score", F.col("score") + F.col("gain")).drop("gain")
+    scores = passes[0]
     for more in passes[1:]:
-        gains = gains.union(more)
-    return gains.groupBy("row").agg(F.sum("gain").alias("gain"))
-
-
-def _gains(texts: DataFrame, bits, blocks: int, start: int, tables) -> DataFrame:
-    def gains(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number, share, weight, rest = tables.value
-
-        def gain(waiting: list[np.ndarray]) -> list[float]:
-            """Of some texts together: a pair they share is looked up once."""
-            ends = np.cumsum([len(x) for x in waiting])
-            pair, which = np.unique(np.concatenate(waiting), return_inverse=True)
-            v, w = pair >> 32, pair & 0xFFFFFFFF
+        scores = scores.union(more)
+    same = [F.max(c).alias(c) for c in ("n_tokens", "n_known", "base_score")]
+    return scores.groupBy("row").agg(*same, (F.max("score") + F.sum("gain")).alias("score"))
+
+
+def _pass(texts: DataFrame, bits, blocks: int, start: int, held, scale: float) -> DataFrame:
+    """row, n_tokens, n_known, base_score, score (as if no pair were known), gain
+    (what the pairs in the blocks from ``start`` on add to it)."""
+    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame, words, lengths in _groups(frames):
+            word, at = np.unique(words, return_inverse=True)
+            n, followers, kept = totals = np.zeros((len(TOTALS), len(word)))
+            found, place = _find(word, held.value[0])
+            totals[:, found] = held.value[1][place].T
+            if len(lists := frame[frame["word"].notna()]):
+                rarer, first = np.unique(np.concatenate(lists["word"].to_list()), return_index=True)
+                found, place = _find(word, rarer)
+                totals[:, found] = [np.concatenate(lists[c].to_list())[first[place]] for c in TOTALS]
+            # A word that training hasn't seen has no followers: what comes after it is scored alone.
+            weight = np.where(n > 0, 1 / np.maximum(np.maximum(n, kept) + followers, 1), 0)
+            rest, share = 1 - kept * weight, (n + ADDED) / scale
+
+            pair, one, which = np.unique(_pairs(words), return_index=True, return_inverse=True)
             here = _block(pair, blocks)
-            here = (here >= start) & (here < start + BLOCKS)
-            n = np.zeros(len(pair))
-            n[here] = value(look_up(bits.value, blocks, start, pair[here]))
-            # The sum over an unseen first word's pairs is 0, and so is its gain.
-            alone = rest[v] * share[w]
-            each = np.log10((n * weight[v] * (rest[v] < 1) + alone) / alone)
-            return [part.sum() for part in np.split(each[which], ends[:-1])]
-
-        for frame in frames:
-            found, waiting, size = [], [], 0
-            for text in frame["text"]:
-                ids = _pairs(text, number)
-                both = (ids[:-1] >= 0) & (ids[1:] >= 0)
-                waiting.append((ids[:-1] << 32 | ids[1:])[both])
-                size += len(waiting[-1])
-                if size > 4 * FLUSH:
-                    found += gain(waiting)
-                    waiting, size = [], 0
-            if waiting:
-                found += gain(waiting)
-            yield pd.DataFrame({"row": frame["row"], "gain": found})
-
-    found = texts.select("row", "text").mapInPandas(gains, "row string, gain double")
-    return found.groupBy("row").agg(F.max("gain").alias("gain"))
+            here = np.flatnonzero((here >= start) & (here < start + BLOCKS))
+            v, w = at[one[here]], at[one[here] + 1]
+            alone, gain = rest[v] * share[w], np.zeros(len(pair))
+            gain[here] = np.log10(1 + value(look_up(bits.value, blocks, start, pair[here])) * weight[v] / alone)
+
+            texts = np.cumsum(lengths) - lengths
+            base = np.add.reduceat(np.log10(share)[at[1:]], texts)
+            yield pd.DataFrame({
+                "row": frame["row"].to_numpy(), "n_tokens": lengths, "n_known": np.add.reduceat((n > 0).astype(np.int64)[at[1:]], texts),
+                "base_score": base, "score": base + np.add.reduceat(np.log10(rest)[at[:-1]], texts), "gain": np.add.reduceat(gain[which], texts)})
+
+    return texts.mapInPandas(score, "row long, n_tokens long, n_known long, base_score double, score double, gain double")
 
 
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
