@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tributary.llm.decontamination import common_subsequence, drop_contaminated, find_items
+from tributary.llm.decontamination import common_subsequence, drop_contaminated, find_items, words_of
 
 
 def slow_subsequence(a, b):
@@ -52,6 +52,24 @@ def test_planted_items_are_found(planted):
     assert len(found) >= 0.95 * len(want)
 
 
+@pytest.mark.parametrize("more", [0, 800])
+def test_every_verbatim_item_is_found(spark, sf001, more):
+    """Also if the benchmark has many other items, here passages of other documents."""
+    tables = f"{sf001}/../sf0.1"
+    joined = lambda text: b" %b " % b" ".join(words_of(text))
+    items = {r.item_id: joined(r.text) for r in spark.read.parquet(f"{tables}/benchmark.parquet").collect()}
+    rows = [(r.doc_id, r.text, joined(r.text)) for r in spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text").collect()]
+    want = {(d, i) for d, _, words in rows for i, item in items.items() if item in words}
+    holders = {d for d, _ in want}
+    others = [r for r in rows if r[0] not in holders and len(r[2].split()) > 100]
+    docs = spark.createDataFrame([r[:2] for r in rows if r[0] in holders] + [r[:2] for r in others[:300]], "doc_id long, text string").repartition(8)
+    benchmark = spark.read.parquet(f"{tables}/benchmark.parquet").select("item_id", "text")
+    if more:
+        benchmark = benchmark.union(spark.createDataFrame(
+            [(10_000 + k, b" ".join(r[2].split()[20 : 35 + k % 45]).decode()) for k, r in enumerate(others[-more:])], "item_id long, text string"))
+    assert want and want <= {(r.doc_id, r.item_id) for r in find_items(docs, benchmark).collect()}
+
+
 def test_answer_must_be_there(spark):
     question = "which river runs through the old town below the castle hill"
     docs = spark.createDataFrame([(1, question + " answer danube"), (2, question + " nobody knows")], "doc_id long, text string")

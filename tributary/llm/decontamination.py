@@ -2,7 +2,8 @@
 
 1. Documents are cut into overlapping passages, weighted by TF-IDF over the
    words of the benchmark, and projected onto a latent space that a randomised
-   singular value decomposition of all passages has found.
+   singular value decomposition of all passages and items has found. It has as
+   many dimensions as it takes to keep nearly all of every item.
 2. Passages whose direction is close to that of an item are candidates.
 3. A candidate counts if the item and the passage share a long subsequence of
    words in the same order, and if the passage has the item's answer: the given
@@ -10,7 +11,8 @@
 
 Documents never leave their task: what moves is one matrix of bounded size per
 task, and the items found. Benchmark words and items are held by every worker,
-in blocks of ITEMS, and every document is compared with all of them.
+in blocks of ITEMS with a latent space each, and every document is compared
+with all of them.
 """
 
 from __future__ import annotations
@@ -20,7 +22,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,13 +30,14 @@ from tributary.llm.common import read_table
 # Words a step, and most steps a passage. An item is compared with passages of
 # about its own length; of a longer one the beginning is looked for first.
 STEP, STEPS = 12, 8
-# Latent dimensions, and the random sums of passages that they are found from.
-DIMENSIONS, BUCKETS = 128, 512
+# Random sums of passages that the latent space is found from, and the share of
+# its length that every item keeps there.
+BUCKETS, KEPT = 512, 0.9
 CLOSE = 0.6
 # Shares of an item's words that must appear in order, and of its rarest words.
 IN_ORDER, ANSWER, RAREST = 0.6, 0.5, 8
 # Items compared in one pass over the documents, and words handled at once.
-ITEMS = 20_000
+ITEMS = 1_000
 CHUNK_WORDS = 1 << 17
 PUNCTUATION = b".,;:!?\"'()[]"
 REMEMBERED_WORDS = 1 << 18
@@ -97,25 +99,36 @@ class LatentSpace:
     vectors: np.ndarray
 
 
-def fit(docs: DataFrame, items: list[str]) -> LatentSpace:
-    """Decompose the TF-IDF matrix of all passages of ``docs`` in one pass.
+def _random(x: np.ndarray) -> np.ndarray:
+    """Evenly spread 64-bit numbers that depend only on ``x``."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return x ^ (x >> np.uint64(31))
+
+
+def fit(docs: DataFrame, items: list[str], answers: list[str | None]) -> LatentSpace:
+    """Decompose the TF-IDF matrix of ``items`` and all passages of ``docs`` in one pass.
 
     Every passage is added to one of BUCKETS random rows, with a random sign. The
-    rows keep the leading directions of the whole matrix, and their number doesn't
-    grow with the passages."""
-    number = {w: i for i, w in enumerate(sorted({w for t in items for w in words_of(t)}))}
+    rows keep the leading directions of all passages, and their number doesn't
+    grow with the passages. Row and sign depend on the document and the place in
+    it, so the space is the same however the documents are partitioned."""
+    number = {w: i for i, w in enumerate(sorted({w for t in [*items, *answers] for w in words_of(t)}))}
     size = len(number)
 
     def sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The rows, and after them how many passages have each word, and how many there are."""
-        random = np.random.default_rng(TaskContext.get().partitionId())
         sums, numbers = np.zeros((BUCKETS + 1, size + 1), np.int32), _Numbers(number)
         for frame in frames:
-            for _, _, steps in _chunks(frame["text"], numbers):
-                ids = steps[: len(steps) // STEPS * STEPS].reshape(-1, STEP * STEPS)
-                passage, place = np.nonzero(ids < size)
-                word = ids[passage, place]
-                bucket, sign = random.integers(0, BUCKETS, len(ids)), random.choice(np.array([-1, 1], np.int32), len(ids))
+            seeds = frame["seed"].to_numpy().view(np.uint64)
+            for rows, starts, steps in _chunks(frame["text"], numbers):
+                lengths = np.diff([*starts, len(steps)])
+                place = np.arange(len(steps)) - np.repeat(starts, lengths)
+                begins = place % STEPS == 0
+                random = _random(np.repeat(seeds[rows], lengths)[begins] + place[begins].astype(np.uint64))
+                bucket, sign = (random % np.uint64(BUCKETS)).astype(np.int64), 1 - 2 * (random >> np.uint64(63)).astype(np.int32)
+                step, column = np.nonzero(steps < size)
+                passage, word = (np.cumsum(begins) - 1)[step], steps[step, column]
                 np.add.at(sums.reshape(-1), bucket[passage] * (size + 1) + word, sign[passage])
                 held = np.unique(passage * size + word)
                 sums[BUCKETS, :size] += np.bincount(held % size, minlength=size).astype(np.int32)
@@ -130,16 +143,28 @@ def fit(docs: DataFrame, items: list[str]) -> LatentSpace:
                 total[bucket] = total.get(bucket, 0) + np.frombuffer(sums, np.int32).astype(np.int64)
         yield pd.DataFrame({"bucket": list(total), "sums": [sums.tobytes() for sums in total.values()]})
 
-    parts = docs.select("text").mapInPandas(sketch, "bucket int, sums binary")
+    parts = docs.select("text", F.xxhash64("doc_id", "text").alias("seed")).mapInPandas(sketch, "bucket int, sums binary")
     matrix = np.zeros((BUCKETS + 1, size + 1))
     for bucket, sums in parts.repartition("bucket").mapInPandas(add_up, "bucket int, sums binary").collect():
         matrix[bucket] = np.frombuffer(sums, np.int64)
     idf = np.log((matrix[-1, size] + 1) / (matrix[-1, :size] + 1)) + 0.1
-    _, strength, directions = np.linalg.svd(matrix[:-1, :size] * idf, full_matrices=False)
-    directions = directions[:DIMENSIONS] * (strength[:DIMENSIONS, None] > 1e-6 * max(strength[0], 1e-9))
+    rows = np.stack([np.bincount([number[w] for w in words_of(t)], minlength=size) for t in items]) * idf
+    directions = _leading(matrix[:-1, :size] * idf, _direction(rows))
     return LatentSpace(number, idf, np.vstack([idf[:, None] * directions.T, np.zeros(len(directions))]).astype(np.float32))
 
 
+def _leading(passages: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """The leading right singular vectors of both matrices together, as many as it
+    takes for every row of ``items`` (of length 1) to keep KEPT of its length."""
+    strength = np.sqrt(max(np.linalg.eigvalsh(passages @ passages.T)[-1], 1e-9))
+    both = np.vstack([passages / strength, items])
+    square, left = np.linalg.eigh(both @ both.T)
+    used = np.flatnonzero(square > 1e-9 * square[-1])[::-1]
+    directions = left[:, used].T @ both / np.sqrt(square[used])[:, None]
+    least = np.cumsum((items @ directions.T) ** 2, axis=1).min(axis=0)
+    return directions[: np.count_nonzero(least < KEPT**2) + 1]
+
+
 def common_subsequence(a: list[int], b: list[int]) -> int:
     """Length of the longest common subsequence: one bit per word of ``a``."""
     places: dict[int, int] = {}
@@ -179,10 +204,10 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     repeated item is found under each of its ids, in each of the repeated rows."""
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     rows = [r for r in benchmark.select("item_id", "text", answer.cast("string").alias("answer")).toLocalIterator() if words_of(r.text)]
-    space = fit(docs, [text for r in rows for text in (r.text, r.answer)]) if rows else None
     result = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, in_order double")
     for start in range(0, len(rows), ITEMS):
-        result = result.union(_search(docs, space, rows[start : start + ITEMS]))
+        block = rows[start : start + ITEMS]
+        result = result.union(_search(docs, fit(docs, [r.text for r in block], [r.answer for r in block]), block))
     return result
 
 
