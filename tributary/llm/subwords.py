@@ -24,8 +24,8 @@ from tributary.llm.common import read_table
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-# Code points that are cut into words at once.
-WINDOW = 1 << 21
+# Code points that are encoded, and bytes that are decoded, at once.
+WINDOW = 1 << 20
 NO_PAIR = np.iinfo(np.int64).max
 
 # A byte that is no valid UTF-8 decodes to one replacement character.
@@ -42,6 +42,12 @@ def _starts(sizes: np.ndarray) -> np.ndarray:
     return np.cumsum(sizes) - sizes
 
 
+def _groups(sizes: np.ndarray) -> Iterator[slice]:
+    """Slices of neighbours that are about ``WINDOW`` long together."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // WINDOW)) + 1
+    yield from map(slice, [0, *cuts.tolist()], [*cuts.tolist(), len(sizes)])
+
+
 class Vocabulary:
     """The tables of a byte-pair model with byte fallback.
 
@@ -124,13 +130,17 @@ class Vocabulary:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and how many each has."""
+        done = [self._encode_group(texts[group]) for group in _groups(np.array([len(t) for t in texts], np.int64))]
+        return np.concatenate([ids for ids, _ in done]), np.concatenate([counts for _, counts in done])
+
+    def _encode_group(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         marked = [SPACE + t.replace(" ", SPACE) if t else "" for t in texts]
         sizes = np.array([len(t) for t in marked], np.int64)
         codes = np.frombuffer("".join(marked).encode("utf-32-le", "surrogatepass"), "<u4")
         text_start = np.zeros(len(codes) + 1, bool)
         text_start[_starts(sizes)] = True
-        ids, counts = [np.zeros(0, np.int64)], np.zeros(len(texts), np.int64)
-        owner = np.repeat(np.arange(len(texts)), sizes)
+        ids, counts = [np.zeros(0, np.int32)], np.zeros(len(texts), np.int64)
+        owner = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
         for a, cuts in self._cuts(codes, text_start):
             out, n = self._encode_distinct(codes[a : a + cuts[-1]], cuts)
             ids.append(out)
@@ -164,10 +174,16 @@ class Vocabulary:
             # Two different words share a digest: take every word as distinct.
             first = which = np.arange(len(ends))
         ids, n = self.encode_words(codes[_ranges(starts[first], sizes[first])], sizes[first])
-        return ids[_ranges(_starts(n)[which], n[which])], n[which]
+        return ids.astype(np.int32)[_ranges(_starts(n)[which], n[which])], n[which]
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
         """The text of each run of ``counts[i]`` ids."""
+        ends = np.append(0, np.cumsum(counts))
+        # An id stands for about four bytes.
+        return [text for group in _groups(4 * counts)
+                for text in self._decode_group(ids[ends[group.start] : ends[group.stop]], counts[group])]
+
+    def _decode_group(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
         sizes = self.raw_sizes[ids]
         raw = self.raw[_ranges(self.raw_starts[ids], sizes)].tobytes()
         ends = np.append(0, np.cumsum(sizes))
@@ -206,7 +222,7 @@ def encode_column(text: Column | str, proto: bytes) -> Column:
     def encode(texts: pa.Array) -> pa.Array:
         ids, counts = vocabulary(proto).encode(["" if t is None else t for t in texts.to_pylist()])
         offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.array(ids.astype(np.int32)))
+        return pa.ListArray.from_arrays(offsets, pa.array(ids))
 
     return encode(text)
 
