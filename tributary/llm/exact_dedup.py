@@ -22,6 +22,9 @@ from tributary.config import configure, job_dir
 
 # How much new input one micro-batch takes.
 BATCH_BYTES = 256 << 30
+# An open state store reserves 4 MB of disk, however little it holds. With one large
+# micro-batch at a time, a store that is closed at once costs nothing to open again.
+UNLOAD = "spark.sql.streaming.stateStore.unloadOnCommit"
 
 
 def normalised(text: Column) -> Column:
@@ -32,7 +35,12 @@ def normalised(text: Column) -> Column:
 def _run(stream: DataFrame, checkpoint: str, mode: str, **sink: str) -> None:
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.format(sink.pop("format")).options(**sink)
-    writer.trigger(availableNow=True).start().awaitTermination()
+    session, before = stream.sparkSession, stream.sparkSession.conf.get(UNLOAD)
+    session.conf.set(UNLOAD, "true")
+    try:
+        writer.trigger(availableNow=True).start().awaitTermination()
+    finally:
+        session.conf.set(UNLOAD, before)
 
 
 def deduplicate(spark: SparkSession, path: str, run_id: str | None = None) -> DataFrame:
