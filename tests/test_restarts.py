@@ -61,6 +61,45 @@ def test_price_takes_the_version_before_it_in_any_batches(spark, tmp_path):
         assert {r["seq"]: r["name"] for r in out.collect()} == {10: "old", 20: "old", 60: "new"}
 
 
+def test_version_that_is_read_after_a_later_price(spark, tmp_path):
+    """A version with a smaller seq lies in the second product file, the price in the first price file."""
+    folder = str(tmp_path)
+    products = [[("b", "pear", NOW, 1)], [("a", "apple", NOW, 2), ("a", "apples", NOW, 5)]]
+    prices = [[("a", 1.0, NOW + 1, 10)], [("a", 2.0, NOW + 2, 20)]]
+    again = f"again{time.time_ns()}"
+    deliver(spark, folder, 0, products[0], prices[0])
+    priced_products_stream(spark, folder, run_id=again)
+    deliver(spark, folder, 1, products[1], prices[1])
+    want = {10: ("apples", "immediate"), 20: ("apples", "immediate")}
+    for run_id, max_files in ((again, None), (f"all{time.time_ns()}", None), (f"files{time.time_ns()}", 1)):
+        out = priced_products_stream(spark, folder, run_id=run_id, max_files=max_files)
+        assert {r["seq"]: (r["name"], r["match_kind"]) for r in out.collect()} == want
+
+
+def test_copies_count_once_however_late(spark, tmp_path):
+    folder, run_id = str(tmp_path), f"copies{time.time_ns()}"
+    first = ("a", 1.0, NOW, 10)
+    deliver(spark, folder, 0, [("a", "apple", NOW, 1)], [first])
+    priced_products_stream(spark, folder, run_id=run_id)
+    deliver(spark, folder, 1, [("a", "apple", NOW, 1)], [("a", 2.0, NOW + 9 * DAY, 11), ("c", 5.0, NOW + 8 * DAY, 12)])
+    priced_products_stream(spark, folder, run_id=run_id)
+    # By now "a" has become busy, and its new rows and copies go to other tasks.
+    deliver(spark, folder, 2, [], [first, ("c", 5.0, NOW + 8 * DAY, 12), ("a", 3.0, NOW + 5 * DAY, 13)])
+    rows = priced_products_stream(spark, folder, run_id=run_id).collect()
+    assert sorted((r["seq"], r["name"], r["match_kind"]) for r in rows) == [
+        (10, "apple", "immediate"), (11, "apple", "immediate"), (12, None, "orphan"), (13, "apple", "immediate")]
+
+
+def test_prices_without_a_product_are_kept_dropped_or_an_error(spark, tmp_path):
+    folder = str(tmp_path)
+    deliver(spark, folder, 0, [("a", "apple", NOW, 1)], [("a", 1.0, NOW + DAY, 10), ("x", 1.0, NOW, 11), ("x", None, NOW, 12)])
+    for on_orphan, want in (("keep", [10, 12]), ("drop", [10])):
+        out = priced_products_stream(spark, folder, run_id=f"orphan{time.time_ns()}", on_orphan=on_orphan)
+        assert sorted(r["seq"] for r in out.collect()) == want
+    with pytest.raises(Exception, match="price without a product: x"):
+        priced_products_stream(spark, folder, run_id=f"orphan{time.time_ns()}", on_orphan="error")
+
+
 def test_backfill_that_was_cut_off_is_done_again(spark, tmp_path):
     folder, run_id = str(tmp_path), f"cut{time.time_ns()}"
     deliver(spark, folder, 0, [("a", "apple", NOW, 1)], [("a", 1.0, NOW + i, 10 + i) for i in range(20)])

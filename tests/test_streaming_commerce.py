@@ -6,6 +6,7 @@ from __future__ import annotations
 import time
 
 from oracle import assert_matches
+from tributary import schemas
 from tributary.config import job_dir
 from tributary.operators.commerce import sales_ledger
 from tributary.streaming import commerce as stream_commerce
@@ -27,3 +28,4 @@ def test_ledger_counts_each_order_once(spark, sf001):
     assert sorted(map(tuple, ledger.collect())) == want
     again = stream_commerce.sales_ledger_stream(spark, sf001, run_id=run_id)
     assert sorted(map(tuple, again.collect())) == want
+    assert "day" not in schemas.PURCHASE_ORDER.fieldNames()

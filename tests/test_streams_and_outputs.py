@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_matches
-from tributary.operators.topics import from_records
-from tributary.plans import catalog, metrics, outputs, prices, topics
+from tributary.config import job_dir
+from tributary.operators.topics import TOPIC_FIELDS, from_records
+from tributary.plans import catalog, metrics, outputs, prices, quality, topics
 from tributary.plans import forecast
 from tributary.streaming import jobs as stream_jobs
 from tributary.streaming import tables as stream_tables
@@ -56,6 +57,23 @@ def test_enrich_stream_immediate_rows(spark, sf001):
     assert_matches(df, sf001, stream_jobs.ENRICH_STREAM_SQL)
 
 
+def test_late_prices_are_enriched_like_all_others(spark, sf001):
+    late = stream_jobs.late_prices(spark, sf001, run_id=f"late{time.time_ns()}")
+    sql = f"""WITH e AS ({stream_jobs.ENRICH_STREAM_SQL}), w AS ({quality.EVENT_TIME_WATERMARK_SQL})
+              SELECT * FROM e WHERE seq IN (SELECT seq FROM w WHERE is_late)"""
+    assert_matches(late.where("match_kind = 'immediate'").drop("match_kind"), sf001, sql)
+
+
+def test_each_topic_has_a_table_of_its_own(spark, sf001):
+    run_id = f"typed{time.time_ns()}"
+    rows = stream_tables.ingest_feed_records(spark, sf001, run_id=run_id)
+    base = job_dir(spark, "ingest_feed_records", run_id)
+    for topic in TOPIC_FIELDS:
+        table = spark.read.parquet(f"{base}/{topic}")
+        assert table.drop("batch").columns == stream_tables.topic_columns(topic)
+        assert table.count() == rows.where(F.col("topic") == topic).count() > 0
+
+
 @pytest.mark.parametrize("job,sql", [
     (stream_tables.dedup_stream, stream_tables.DEDUP_STREAM_SQL),
     (stream_tables.resumable_ingest, stream_tables.RESUMABLE_INGEST_SQL),

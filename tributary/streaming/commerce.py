@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tributary import schemas
 from tributary.config import job_dir
 from tributary.functions.columns import cents, taxed_amount
-from tributary.sources.feeds import stream_table
-from tributary.streaming.jobs import first_hot_products, run_enrichment
+from tributary.sources.feeds import read_table_files, stream_table
+from tributary.streaming.jobs import hot_products, run_enrichment
 from tributary.streaming.merge import fold_batch, folded, latest_per_product, merge_by_seq
 from tributary.streaming.runner import path_exists, run_until_caught_up, write_batch
 
@@ -52,7 +52,7 @@ def run_orders(spark: SparkSession, tables_dir: str, base: str, max_files: int |
     """Run the enrichment job and the order stream until caught up; returns
     the orders table."""
     latest_priced = f"{base}/latest_priced"
-    hot = first_hot_products(spark, tables_dir, f"{base}/enrichment")
+    hot = hot_products(read_table_files(spark, tables_dir, "prices"))
     run_enrichment(spark, stream_table(spark, tables_dir, "products", max_files),
                    stream_table(spark, tables_dir, "prices", max_files), f"{base}/enrichment",
                    latest_table=latest_priced, hot_keys=hot)
@@ -110,7 +110,7 @@ def sales_ledger_stream(spark: SparkSession, tables_dir: str, run_id: str | None
     orders_table = run_orders(spark, tables_dir, base, max_files)
     ledger = f"{base}/ledger"
     if path_exists(spark, orders_table):
-        order_schema = schemas.PURCHASE_ORDER.add("day", "date")
+        order_schema = schemas.T.StructType(list(schemas.PURCHASE_ORDER.fields)).add("day", "date")
         orders = spark.readStream.schema(order_schema).parquet(orders_table)
         run_until_caught_up(orders, f"{base}/ledger_checkpoint",
                             lambda b, i: upsert_ledger(b, ledger, i))

@@ -16,13 +16,17 @@ from tributary.config import job_dir
 from tributary.functions.columns import event_time
 from tributary.operators import metrics as metric_ops
 from tributary.operators.enrich import priced_products
-from tributary.operators.topics import decode_feed_records
+from tributary.operators.topics import TOPIC_FIELDS, decode_feed_records
 from tributary.sources.feeds import read_table_files, split_valid, stream_table
-from tributary.streaming.jobs import first_hot_products, run_enrichment
+from tributary.streaming.jobs import hot_products, run_enrichment
 from tributary.streaming.merge import fold_batch, folded, latest_per_product, made_once, merge_by_seq
 from tributary.streaming.runner import path_exists, read_batches, run_until_caught_up, write_batch
 
 
+INGESTED = ("topic string, partition int, offset long, product_id string, country_code string, name string, "
+            "amount double, created_at long, is_delete boolean")
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
@@ -121,29 +125,36 @@ def catalog_upsert(spark: SparkSession, tables_dir: str, run_id: str | None = No
     return folded(spark, table, latest_per_product).select("product_id", "name", "created_at", "seq")
 
 
+def topic_columns(topic: str) -> list[str]:
+    """The columns of a topic's typed table."""
+    return ["partition", "offset", *TOPIC_FIELDS[topic], "is_delete"]
+
+
 def ingest_feed_records(spark: SparkSession, tables_dir: str, run_id: str | None = None,
                         max_files: int | None = None) -> DataFrame:
-    """Raw topic messages into one typed table per topic, bad messages into
-    quarantine; resumes from its checkpoint."""
+    """Raw topic messages into one typed table per topic (``<topic>`` below the job's
+    folder), bad messages into ``quarantine``; resumes from its checkpoint. Returns
+    the rows of all typed tables, with null where a topic lacks a field."""
     base = job_dir(spark, "ingest_feed_records", run_id)
     stream = stream_table(spark, tables_dir, "feed_records", max_files)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        typed, quarantine = decode_feed_records(batch)
+        typed.persist()
         try:
-            typed, quarantine = decode_feed_records(batch)
-            typed.write.mode("overwrite").partitionBy("topic").parquet(f"{base}/typed/batch={batch_id}")
+            for topic in TOPIC_FIELDS:
+                write_batch(typed.where(F.col("topic") == topic).select(topic_columns(topic)), f"{base}/{topic}", batch_id)
             write_batch(quarantine, f"{base}/quarantine", batch_id)
         finally:
-            batch.unpersist()
+            typed.unpersist()
 
     run_until_caught_up(stream, f"{base}/checkpoint", sink)
-    schema = ("topic string, partition int, offset long, product_id string, country_code string, name string, "
-              "amount double, created_at long, is_delete boolean")
-    if not _exists(spark, f"{base}/typed"):
-        return spark.createDataFrame([], schema)
-    out = spark.read.option("basePath", f"{base}/typed").parquet(f"{base}/typed/batch=*")
-    return out.select(*[F.col(c.split()[0]) for c in schema.split(", ")])
+    out = spark.createDataFrame([], INGESTED)
+    for topic in TOPIC_FIELDS:
+        if _exists(spark, f"{base}/{topic}"):
+            rows = spark.read.parquet(f"{base}/{topic}").select(F.lit(topic).alias("topic"), *topic_columns(topic))
+            out = out.unionByName(rows, allowMissingColumns=True)
+    return out
 
 
 def backfill_handoff(spark: SparkSession, tables_dir: str, cut_seq: int | None = None,
@@ -170,8 +181,7 @@ def backfill_handoff(spark: SparkSession, tables_dir: str, cut_seq: int | None =
         F.col("_v.seq").alias("seq"))
     live_products = stream_table(spark, tables_dir, "products", max_files).where(F.col("seq") > cut_seq)
     live_prices = stream_table(spark, tables_dir, "prices", max_files).where(F.col("seq") > cut_seq)
-    hot = first_hot_products(spark, tables_dir, base)
-    return run_enrichment(spark, live_products, live_prices, base, initial_products=start, hot_keys=hot)
+    return run_enrichment(spark, live_products, live_prices, base, initial_products=start, hot_keys=hot_products(prices))
 
 
 # Reference SQL for the final tables whose content does not depend on timing.
