@@ -82,8 +82,9 @@ def replay_prices(records: DataFrame) -> DataFrame:
     )
 
 
-def decode_feed_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw messages into typed rows and quarantined messages.
+def decode_feed_records(records: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Split raw messages into typed rows, beside the columns to ``keep``, and
+    quarantined messages.
 
     A message is valid when its value is a JSON object holding its topic's
     fields with the right JSON types; extra fields are ignored.  A null value
@@ -118,15 +119,15 @@ def decode_feed_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     is_delete = null_value & deletable
     cols = [F.when(is_delete, deleted(c)).otherwise(typed(c)).cast(TYPED_SPARK[c]).alias(c) for c in TYPED_COLUMNS]
     typed_rows = keep_where(r, F.col("_reason").isNull(),
-                            ["topic", "partition", "offset", *cols, is_delete.alias("is_delete")])
+                            ["topic", "partition", "offset", *cols, is_delete.alias("is_delete"), *keep])
     quarantine = keep_where(r, F.col("_reason").isNotNull(), [
         "topic", "partition", "offset", F.col("value").alias("raw_value"), F.col("_reason").alias("reason")])
     return typed_rows, quarantine
 
 
 def to_records(df: DataFrame, key: str, fields: list[str], topic: str | None = None,
-               time_header: str | None = "created_at") -> DataFrame:
-    """Rows as topic records: ``key`` as UTF-8 bytes, the ``fields`` as a
+               time_header: str | None = "created_at", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows as topic records, beside the columns to ``keep``: ``key`` as UTF-8 bytes, the ``fields`` as a
     UTF-8 JSON object (nulls written as JSON null) and, if ``time_header`` is
     set, one header carrying that column's decimal text (no header when it is
     null)."""
@@ -138,7 +139,7 @@ def to_records(df: DataFrame, key: str, fields: list[str], topic: str | None = N
         header = F.struct(F.lit(time_header).alias("key"), F.col(time_header).cast("string").cast("binary").alias("value"))
         empty = F.array().cast("array<struct<key:string,value:binary>>")
         cols.append(F.when(F.col(time_header).isNotNull(), F.array(header)).otherwise(empty).alias("headers"))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def from_records(records: DataFrame, schema: str) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
@@ -31,6 +32,20 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, batch_fn: Callable[[
         raise RuntimeError(f"streaming job failed: {exc}")
 
 
+def start_live(stream: DataFrame, checkpoint: str, batch_fn: Callable[[DataFrame, int], None], every_s: int) -> StreamingQuery:
+    """Process input as it comes, in a micro-batch at most every ``every_s`` seconds."""
+    w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(batch_fn)
+    return w.trigger(processingTime=f"{every_s} seconds").start()
+
+
+def stop_live(query: StreamingQuery) -> None:
+    """Finish what has arrived, then stop; fails if the query has failed."""
+    if query.isActive:
+        query.processAllAvailable()
+        query.stop()
+    query.awaitTermination()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked through the ordinary reader: resolving a
     text source lists the path and reports a missing one."""

@@ -18,8 +18,10 @@ from tributary.operators import metrics as metric_ops
 from tributary.operators.enrich import priced_products
 from tributary.operators.topics import TOPIC_FIELDS, decode_feed_records
 from tributary.sources.feeds import read_table_files, split_valid, stream_table
+from tributary.streaming.arrivals import versions
 from tributary.streaming.jobs import hot_products, run_enrichment
 from tributary.streaming.merge import fold_batch, folded, latest_per_product, made_once, merge_by_seq
+from tributary.streaming.publish import sign
 from tributary.streaming.runner import path_exists, read_batches, run_until_caught_up, write_batch
 
 
@@ -175,13 +177,14 @@ def backfill_handoff(spark: SparkSession, tables_dir: str, cut_seq: int | None =
     cut_seq = cut.first()["seq"]
     made_once(spark, f"{base}/rows/batch=-1", lambda: priced_products(
         products.where(F.col("seq") <= cut_seq), prices.where(F.col("seq") <= cut_seq)))
+    sign(spark, base, -1)
     start = products.where((F.col("seq") <= cut_seq) & F.col("product_id").isNotNull() & F.col("created_at").isNotNull())
     start = start.groupBy("product_id").agg(F.max(F.struct("seq", "name", "created_at")).alias("_v")).select(
         "product_id", F.col("_v.name").alias("name"), F.col("_v.created_at").alias("created_at"),
         F.col("_v.seq").alias("seq"))
     live_products = stream_table(spark, tables_dir, "products", max_files).where(F.col("seq") > cut_seq)
     live_prices = stream_table(spark, tables_dir, "prices", max_files).where(F.col("seq") > cut_seq)
-    return run_enrichment(spark, live_products, live_prices, base, initial_products=start, hot_keys=hot_products(prices))
+    return run_enrichment(spark, live_products, live_prices, base, initial_rows=versions(start), hot_keys=hot_products(prices))
 
 
 # Reference SQL for the final tables whose content does not depend on timing.
