@@ -130,9 +130,10 @@ def fit(docs: DataFrame, items: list[str], answers: list[str | None]) -> LatentS
                 step, column = np.nonzero(steps < size)
                 passage, word = (np.cumsum(begins) - 1)[step], steps[step, column]
                 np.add.at(sums.reshape(-1), bucket[passage] * (size + 1) + word, sign[passage])
-                held = np.unique(passage * size + word)
-                sums[BUCKETS, :size] += np.bincount(held % size, minlength=size).astype(np.int32)
-                sums[BUCKETS, size] += len(np.unique(passage))
+                held = np.zeros((len(bucket), size), bool)
+                held[passage, word] = True
+                sums[BUCKETS, :size] += np.count_nonzero(held, axis=0)
+                sums[BUCKETS, size] += np.count_nonzero(np.bincount(passage))
         filled = np.flatnonzero(sums.any(axis=1))
         yield pd.DataFrame({"bucket": filled, "sums": [row.tobytes() for row in sums[filled]]})
 
@@ -183,15 +184,21 @@ def _direction(x: np.ndarray) -> np.ndarray:
 
 def _has_answer(words: np.ndarray, begin: np.ndarray, end: np.ndarray, item: np.ndarray, answers: list[np.ndarray]) -> np.ndarray:
     """Whether ``words[begin:end]`` has enough words of the answer to each ``item``."""
-    place = np.sort(words.astype(np.int64) * len(words) + np.arange(len(words)))
     enough = np.zeros(len(item), bool)
+    if not len(item):
+        return enough
+    wanted = np.zeros(words.max() + 1, bool)
+    asked = np.concatenate([answers[i] for i in np.unique(item)])
+    wanted[asked[asked < len(wanted)]] = True
+    at = np.flatnonzero(wanted[words])
+    # One more place after all others, which no answer has.
+    place = np.append(np.sort(words[at].astype(np.int64) * len(words) + at), np.iinfo(np.int64).max)
     order = np.argsort(item, kind="stable")
-    for same in np.split(order, np.flatnonzero(np.diff(item[order])) + 1) if len(item) else []:
+    for same in np.split(order, np.flatnonzero(np.diff(item[order])) + 1):
         first = answers[item[same[0]]].astype(np.int64)[:, None] * len(words)
         # The next place of each answer word at or after the beginning.
         found = np.searchsorted(place, first + begin[same])
-        held = place[np.minimum(found, len(place) - 1)]
-        enough[same] = ((found < len(place)) & (held < first + end[same])).sum(axis=0) >= ANSWER * len(first)
+        enough[same] = (place[found] < first + end[same]).sum(axis=0) >= ANSWER * len(first)
     return enough
 
 
