@@ -8,7 +8,7 @@ import os
 import pytest
 
 from oracle import assert_matches
-from tributary.plans import catalog, commerce, enrichment, metrics, prices, quality, topics
+from tributary.plans import catalog, commerce, corrections, enrichment, forecast, metrics, prices, quality, topics
 
 CASES = [
     (catalog.product_feed, catalog.PRODUCT_FEED_SQL),
@@ -62,6 +62,8 @@ CASES = [
     (quality.key_skew_report, quality.KEY_SKEW_REPORT_SQL),
     (quality.late_row_report, quality.LATE_ROW_REPORT_SQL),
     (quality.event_time_watermark, quality.EVENT_TIME_WATERMARK_SQL),
+    (corrections.enrichment_corrections, corrections.ENRICHMENT_CORRECTIONS_SQL),
+    (metrics.metric_path_collisions, metrics.METRIC_PATH_COLLISIONS_SQL),
 ]
 
 
@@ -72,3 +74,12 @@ def test_job_matches_sql(spark, data_root, job, sql, scale):
     if not os.path.isdir(tables):
         pytest.skip(f"no {scale} tables")
     assert_matches(job(spark, tables), tables, sql)
+
+
+def test_forecast_errors(spark, data_root, tmp_path):
+    tables = os.path.join(data_root, "sf0.001")
+    rows = forecast.price_forecast_eval(spark, tables, path=str(tmp_path))
+    forecast.price_forecast_eval(spark, tables, cutoff_ms=forecast.CUTOFF_MS - 1, path=str(tmp_path))
+    told = rows.drop("cutoff_ms", "forecast", "mae_forecast")
+    assert_matches(told, tables, forecast.PRICE_FORECAST_BASELINE_SQL)
+    assert spark.read.parquet(str(tmp_path)).select("cutoff_ms").distinct().count() == 2

@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tributary.config import job_dir
 from tributary.functions.columns import MS_PER_DAY, MS_PER_HOUR, floor_to
+from tributary.sinks.table import write_table
 from tributary.sources import feeds
 
 CUTOFF_MS = 1750636800000  # 2025-06-23 00:00 UTC
@@ -34,6 +36,36 @@ def price_forecast(spark: SparkSession, tables_dir: str, cutoff_ms: int = CUTOFF
     return level.join(busy, "product_id")
 
 
+def price_forecast_eval(spark: SparkSession, tables_dir: str, cutoff_ms: int = CUTOFF_MS,
+                        path: str | None = None) -> DataFrame:
+    """How far the price forecast was off for each product, beside the last price taken
+    as the forecast: mean absolute errors over the prices since the cutoff. The rows
+    are kept at ``path`` (by default below the checkpoint folder), once for each cutoff."""
+    p = feeds.price_feed(spark, tables_dir)
+    is_test = F.col("created_at") >= F.lit(cutoff_ms)
+    last = p.where(~is_test).groupBy("product_id").agg(F.max_by("amount", F.struct("created_at", "seq")).alias("last_price"))
+    told = price_forecast(spark, tables_dir, cutoff_ms).join(last, "product_id")
+    rows = p.where(is_test).join(told, "product_id").groupBy("product_id", "forecast", "last_price").agg(
+        F.count(F.lit(1)).alias("n_test"), F.avg("amount").alias("actual_mean"),
+        F.avg(F.abs(F.col("amount") - F.col("forecast"))).alias("mae_forecast"),
+        F.avg(F.abs(F.col("amount") - F.col("last_price"))).alias("mae_baseline"))
+    table = f"{path or job_dir(spark, 'price_forecast_eval')}/cutoff={cutoff_ms}"
+    write_table(rows.select(F.lit(cutoff_ms).cast("long").alias("cutoff_ms"), *rows.columns), table)
+    return spark.read.parquet(table)
+
+
+# Reference SQL for what doesn't depend on how prices are forecast.
+PRICE_FORECAST_BASELINE_SQL = f"""
+WITH p AS (SELECT DISTINCT product_id, amount, created_at, seq FROM prices
+           WHERE product_id IS NOT NULL AND amount IS NOT NULL AND created_at IS NOT NULL),
+b AS (SELECT product_id, arg_max(amount, (created_at, seq)) AS last_price, count(*) AS n FROM p
+      WHERE created_at < {CUTOFF_MS} GROUP BY product_id)
+SELECT product_id, last_price, count(*) AS n_test, avg(amount) AS actual_mean, avg(abs(amount - last_price)) AS mae_baseline
+FROM p JOIN b USING (product_id) WHERE created_at >= {CUTOFF_MS} AND n >= 50
+GROUP BY product_id, last_price HAVING count(*) >= 10
+"""
+
+
 def demand_forecast(spark: SparkSession, tables_dir: str, history_days: int = 7,
                     as_of_ms: int | None = None) -> DataFrame:
     """Hourly purchase requests per country for one day: for each hour of the

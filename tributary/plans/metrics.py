@@ -147,3 +147,22 @@ SELECT *, path || ' ' || CAST(value AS VARCHAR) || ' ' || CAST(epoch_s AS VARCHA
 
 
 PRICED_PRODUCT_METRICS_SQL = _priced_points_sql()
+
+
+def metric_path_collisions(spark: SparkSession, tables_dir: str, prefix: str = PRICED_PREFIX) -> DataFrame:
+    """Metric paths on which the prices of several products mix, because a path is
+    made from the product's name: each product on such a path, with its points."""
+    priced = priced_products(read_table(spark, tables_dir, "products"), read_table(spark, tables_dir, "prices"))
+    named = priced.where(F.col("name").isNotNull() & F.col("amount").isNotNull())
+    points = ops.row_points(named, prefix, "name")
+    counts = points.groupBy("path", "product_id").agg(F.count(F.lit(1)).alias("n_points"))
+    mixed = counts.groupBy("path").agg(F.count(F.lit(1)).alias("n_products")).where("n_products > 1")
+    return counts.join(mixed, "path").select("path", "product_id", "n_points", "n_products")
+
+
+METRIC_PATH_COLLISIONS_SQL = f"""
+WITH m AS ({PRICED_PRODUCT_METRICS_SQL}), p AS (SELECT DISTINCT seq, product_id FROM prices)
+SELECT path, product_id, count(*) AS n_points, count(*) OVER (PARTITION BY path) AS n_products
+FROM m JOIN p USING (seq) GROUP BY path, product_id
+QUALIFY count(*) OVER (PARTITION BY path) > 1
+"""
