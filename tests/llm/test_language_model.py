@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 import zlib
 from collections import Counter
@@ -66,15 +67,45 @@ def test_pairs_of_rarer_words_count(spark, monkeypatch):
     assert {r.doc_id: r.score for r in lm.score_documents(texts, train).collect()} == pytest.approx(score)
 
 
+def test_scores_match_brute_force(spark, monkeypatch):
+    """With few entries a block the filter makes no mistakes, so scores follow from counted pairs."""
+    monkeypatch.setattr(lm, "BLOCK_ENTRIES", 5)
+    monkeypatch.setattr(lm, "BLOCKS", 3)
+    monkeypatch.setattr(lm, "PART_BYTES", 100)
+    draw = random.Random(5)
+    texts = [(i, " ".join(draw.choices("abcdefgh", range(1, 9), k=draw.randrange(12)))) for i in range(80)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    train = [["\n", *tokens(t)] for i, t in texts if i % 4]
+    pairs = Counter(p for t in train for p in zip(t, t[1:]))
+    words = Counter(w for t in train for w in t[1:])
+    kept = {p: float(lm.value(lm.levels(np.array([n])))[0]) for p, n in pairs.items()}
+
+    def probability(v, w):
+        after = [p for p in pairs if p[0] == v]
+        alone = (words[w] + 0.1) / (sum(words.values()) + 0.1 * (len(words) + 1))
+        if not after:
+            return alone
+        total = sum(kept[p] for p in after)
+        weight = 1 / (max(total, sum(pairs[p] for p in after)) + len(after))
+        return kept.get((v, w), 0) * weight + (1 - total * weight) * alone
+
+    want = {i: sum(math.log10(probability(v, w)) for v, w in zip(["\n", *tokens(t)], tokens(t))) for i, t in texts}
+    found = lm.score_documents(docs, docs.where("doc_id % 4 != 0")).collect()
+    assert {r.doc_id: r.score for r in found} == pytest.approx(want)
+
+
 def test_filter_finds_every_entry_and_few_others(spark):
-    random = np.random.default_rng(2)
-    pair, n = np.unique(random.integers(0, 1 << 40, 30_000)), None
-    n = random.integers(1, 40, len(pair))
-    pairs = spark.createDataFrame(list(zip(pair.tolist(), n.tolist(), strict=True)), "pair long, n long")
-    blocks = int(lm.levels(n).sum()) // lm.BLOCK_ENTRIES + 1
-    bits = np.zeros(blocks * lm.BLOCK_BITS // 8, np.uint8)
-    for block, data in lm._blocks(pairs, blocks).collect():
-        bits[block * lm.BLOCK_BITS // 8 :][: lm.BLOCK_BITS // 8] = np.frombuffer(data, np.uint8)
-    level = lm.look_up(bits, blocks, 0, pair)
+    draw = np.random.default_rng(2)
+    pair = np.unique(draw.integers(-1 << 62, 1 << 62, 30_000))
+    n = draw.integers(2, 40, len(pair))
+    # The counts come in two rows, as from two tasks.
+    rows = [(0, (pair >> 58).tobytes(), pair.tobytes(), part.astype(np.int32).tobytes()) for part in (n - 1, np.ones_like(n))]
+    found = lm.fill_filters(spark.createDataFrame(rows, "part long, first binary, pair binary, n binary")).collect()
+    packed, = (r for r in found if r.bits)
+    bits = np.frombuffer(packed.bits, np.uint8)
+    assert sum(r.n for r in found if r.word is not None) == n.sum()
+    assert sum(r.followers for r in found if r.word is not None) == len(pair)
+    level = lm.look_up(bits, lm._block(pair, packed.blocks), pair)
     assert (level >= lm.levels(n)).all() and (level > lm.levels(n)).mean() < 0.03
-    assert (lm.look_up(bits, blocks, 0, random.integers(1 << 41, 1 << 42, 30_000)) > 0).mean() < 0.03
+    others = draw.integers(-1 << 62, 1 << 62, 30_000)
+    assert (lm.look_up(bits, lm._block(others, packed.blocks), others) > 0).mean() < 0.03

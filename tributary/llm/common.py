@@ -3,6 +3,9 @@ intermediate tables in the shared folder, and hashing to the unit interval."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def briefly_stored(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``stored`` for the body of a ``with`` statement: its files, which are new
+    ones in a folder of their own, are deleted afterwards. Nothing that is read
+    later may depend on them."""
+    spark, path = df.sparkSession, job_dir(df.sparkSession, name)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def unit_hash(*keys: Column | str) -> Column:
     """A double in the open interval (0, 1) that depends only on ``keys``."""
     bits = F.shiftrightunsigned(F.xxhash64(*keys), 12)

@@ -3,9 +3,9 @@
 A word pair seen n times is entered into the filter once for each level up to
 log(n): a look-up asks for level 1, 2, ... until one is missing, and so finds
 the count to within a constant factor. The filter needs about a byte per entry and
-no keys. Filters are of a fixed size that fits every worker; a larger corpus
-has more of them, each covering the pairs of some first words, and documents
-are scored against one after another.
+no keys. Pairs are dealt by their hash to parts of a fixed size, each with a
+filter of its own. As many filters as fit every worker are broadcast together;
+documents are scored against one such section after another.
 
 The probability of word w after v mixes its share among the pairs of v with its
 share of all words (Witten-Bell smoothing):
@@ -23,27 +23,30 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.common import read_table, stored
+from tributary.llm.common import briefly_stored, read_table, stored
 
 # One document in this many is left out of training, by the hash of its id.
 FOLDS = 10
 # Stands for the end of a text, and for the start of the next; no word has white space.
 END = b"\n"
 # Words whose totals every worker holds.
-FREQUENT_WORDS = 50_000
+FREQUENT_WORDS = 500_000
 TOTALS = ["n", "followers", "kept"]
 ADDED = 0.1
 # Counts are kept to within this factor.
 BASE = 2.0
-# Filter: blocks of 4096 bytes, entries a block, bits set for an entry, blocks a filter.
-BLOCK_BITS, BLOCK_ENTRIES, PROBES, BLOCKS = 1 << 15, 3_000, 6, 1 << 13
+# Filter: blocks of 4096 bytes, entries a block, bits set for an entry, blocks a section.
+BLOCK_BITS, BLOCK_ENTRIES, PROBES, BLOCKS = 1 << 15, 3_000, 6, 1 << 14
 FLUSH = 1 << 18
+# Bytes of training text for each part of the pairs.
+PART_BYTES = 1 << 24
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -78,15 +81,25 @@ def _pairs(words: np.ndarray) -> np.ndarray:
     return words[:-1] * np.int64(0x56E8FEB86659FD93) + words[1:]
 
 
-def count_pairs(docs: DataFrame) -> DataFrame:
-    """first (hash of the first word), pair (hash of both), n over all texts of ``docs``."""
+def _part(pair: np.ndarray, parts: int) -> np.ndarray:
+    """The part of each pair; rises with the hash as an unsigned number."""
+    return ((pair.view(np.uint64) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
+def count_pairs(docs: DataFrame, parts: int) -> DataFrame:
+    """part, first, pair, n: packed arrays of the pairs in some of the texts of
+    ``docs``, with the hashes of their first words and their counts there."""
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, size = [], 0
 
         def counted() -> pd.DataFrame:
             first, pair = (np.concatenate(x) for x in zip(*waiting, strict=True))
-            pair, at, n = np.unique(pair, return_index=True, return_counts=True)
-            return pd.DataFrame({"first": first[at], "pair": pair, "n": n})
+            pair, at, n = np.unique(pair.view(np.uint64), return_index=True, return_counts=True)
+            part = _part(pair, parts)
+            starts = np.flatnonzero(np.diff(part, prepend=-1))
+            columns = {"first": first[at], "pair": pair, "n": n.astype(np.int32)}
+            return pd.DataFrame({"part": part[starts], **{
+                name: [values[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(part)], strict=True)] for name, values in columns.items()}})
 
         for _, words, _ in _groups(frames):
             waiting.append((words[:-1], _pairs(words)))
@@ -97,16 +110,7 @@ def count_pairs(docs: DataFrame) -> DataFrame:
         if waiting:
             yield counted()
 
-    return docs.select("text").mapInPandas(count, "first long, pair long, n long").groupBy("first", "pair").agg(F.sum("n").alias("n"))
-
-
-def word_totals(pairs: DataFrame) -> DataFrame:
-    """word (hash), n, followers (different ones), kept (sum of its pairs' counts as
-    the filter has them). Every token is the first of one pair."""
-    level = F.floor(F.log(BASE, F.col("n")) + 1e-9) + 1
-    kept = (F.pow(F.lit(BASE), level - 1) + F.pow(F.lit(BASE), level) - 1) / 2
-    return pairs.groupBy(F.col("first").alias("word")).agg(
-        F.sum("n").alias("n"), F.count(F.lit(1)).alias("followers"), F.sum(kept).alias("kept"), F.sum(level).alias("entries"))
+    return docs.select("text").mapInPandas(count, "part long, first binary, pair binary, n binary")
 
 
 # ---- the filter
@@ -136,10 +140,8 @@ def value(level: np.ndarray) -> np.ndarray:
     return np.where(level > 0, (BASE ** (level - 1.0) + BASE**level - 1) / 2, 0.0)
 
 
-def look_up(bits: np.ndarray, blocks: int, first: int, pair: np.ndarray) -> np.ndarray:
-    """Levels of ``pair`` in a filter that holds the blocks from ``first`` on, of
-    ``blocks`` in all. Never below the level entered."""
-    block = _block(pair, blocks) - first
+def look_up(bits: np.ndarray, block: np.ndarray, pair: np.ndarray) -> np.ndarray:
+    """Levels of each ``pair`` in its ``block`` of ``bits``. Never below the level entered."""
     level, open_ = np.zeros(len(pair), np.int64), np.arange(len(pair))
     while len(open_):
         found = np.ones(len(open_), bool)
@@ -151,27 +153,39 @@ def look_up(bits: np.ndarray, blocks: int, first: int, pair: np.ndarray) -> np.n
     return level
 
 
-def _block(pair: np.ndarray, blocks: int) -> np.ndarray:
-    """Spread pairs over blocks; all sections see every first word."""
-    return (_hash(pair, 0) % np.uint64(blocks)).astype(np.int64)
+def _block(pair: np.ndarray, blocks: int | np.ndarray) -> np.ndarray:
+    """The block of each pair among the ``blocks`` of its part."""
+    return (_hash(pair, 0) % np.asarray(blocks, np.uint64)).astype(np.int64)
 
 
-def _blocks(pairs: DataFrame, blocks: int) -> DataFrame:
-    """block, bits: the filter's blocks that have entries."""
-    @F.pandas_udf("long")
-    def block(pair: pd.Series) -> pd.Series:
-        return pd.Series(_block(pair.to_numpy(), blocks))
-
+def fill_filters(counts: DataFrame) -> DataFrame:
+    """From ``count_pairs``, for each part one row with its filter (blocks, bits) and
+    one for each first word: word, n, followers (different ones), kept (sum of its
+    pairs' counts as the filter has them). Every token is the first of one pair."""
     def fill(frame: pd.DataFrame) -> pd.DataFrame:
-        level = levels(frame["n"].to_numpy())
-        pair = np.repeat(frame["pair"].to_numpy(), level)
-        entry = np.arange(len(pair)) - np.repeat(np.cumsum(level) - level, level) + 1
-        marks = np.zeros(BLOCK_BITS, bool)
-        for bit in _bits(pair, entry):
-            marks[bit] = True
-        return pd.DataFrame({"block": frame["block"].iloc[:1].to_numpy(), "bits": [np.packbits(marks, bitorder="little").tobytes()]})
-
-    return pairs.withColumn("block", block("pair")).groupBy("block").applyInPandas(fill, "block long, bits binary")
+        first, pair, n = (np.frombuffer(b"".join(frame[c]), kind) for c, kind in (("first", "<i8"), ("pair", "<i8"), ("n", "<i4")))
+        order = np.argsort(pair)
+        starts = np.flatnonzero(np.concatenate([[True], np.diff(pair[order]) != 0]))
+        first, pair, n = first[order[starts]], pair[order[starts]], np.add.reduceat(n[order].astype(np.int64), starts)
+
+        level = levels(n)
+        blocks = int(level.sum()) // BLOCK_ENTRIES + 1
+        marks, place = np.zeros(blocks * BLOCK_BITS, bool), _block(pair, blocks) * BLOCK_BITS
+        for entry in range(1, level.max() + 1):
+            has = level >= entry
+            for bit in _bits(pair[has], entry):
+                marks[place[has] + bit] = True
+
+        order = np.argsort(first)
+        starts = np.flatnonzero(np.concatenate([[True], np.diff(first[order]) != 0]))
+        words = pd.DataFrame({
+            "word": first[order[starts]], "n": np.add.reduceat(n[order], starts), "followers": np.diff(starts, append=len(order)),
+            "kept": np.add.reduceat(value(level)[order], starts)}).astype({c: "Int64" for c in ("word", "n", "followers")})
+        packed = pd.DataFrame({"blocks": [blocks], "bits": [np.packbits(marks, bitorder="little").tobytes()]})
+        both = pd.concat([packed.astype({"blocks": "Int64"}), words]).assign(part=frame["part"].iloc[0])
+        return both[["part", "blocks", "bits", "word", *TOTALS]]
+
+    return counts.groupBy("part").applyInPandas(fill, "part long, blocks long, bits binary, word long, n long, followers long, kept double")
 
 
 # ---- the scores
@@ -205,17 +219,18 @@ def _no_old_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def _scored(docs: DataFrame, train: DataFrame) -> DataFrame:
-    pairs = stored(count_pairs(train), "pair_counts")
-    totals = stored(word_totals(pairs), "word_totals")
-    total, distinct, entries = totals.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.coalesce(F.sum("entries"), F.lit(0))).first()
-    frequent = totals.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select("word", *TOTALS).toPandas().sort_values("word")
-    held = docs.sparkSession.sparkContext.broadcast((frequent["word"].to_numpy(np.int64), frequent[TOTALS].to_numpy(float)))
-
+    size = train.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = size // PART_BYTES + 1
     # Names a row in every pass; equal rows share a name and their scores.
     texts = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text", F.xxhash64("doc_id", "text").alias("row"))
-    blocks = int(entries) // BLOCK_ENTRIES + 1
-    filled = stored(_blocks(pairs.select("pair", "n"), blocks), "filter_blocks")
-    scores = _scores(_with_rarer_words(texts, totals, held), filled, blocks, held, total + ADDED * (distinct + 1))
+    with briefly_stored(fill_filters(count_pairs(train, parts)), "pair_filters") as filters:
+        by_word = filters.where("word is not null").groupBy("word").agg(*(F.sum(c).alias(c) for c in TOTALS))
+        with briefly_stored(by_word, "word_totals") as totals:
+            total, distinct = totals.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+            frequent = totals.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas().sort_values("word")
+            held = docs.sparkSession.sparkContext.broadcast((frequent["word"].to_numpy(np.int64), frequent[TOTALS].to_numpy(float)))
+            with briefly_stored(_with_rarer_words(texts, totals, held), "texts_with_totals") as with_totals:
+                scores = _scores(with_totals, filters.where("bits is not null"), parts, held, total + ADDED * (distinct + 1))
     return texts.drop("text").join(scores, "row").select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(int(total)).alias("train_tokens"), "base_score", "score")
 
@@ -238,31 +253,38 @@ def _with_rarer_words(texts: DataFrame, totals: DataFrame, held) -> DataFrame:
 
     found = texts.select("row", "text").mapInPandas(rarer, "row long, word long").join(totals, "word")
     lists = found.groupBy("row").agg(*(F.collect_list(c).alias(c) for c in ("word", *TOTALS)))
-    return stored(texts.select("row", "text").dropDuplicates(["row"]).join(lists, "row", "left"), "texts_with_totals")
-
-
-def _scores(texts: DataFrame, filled: DataFrame, blocks: int, held, scale: float) -> DataFrame:
-    """row, n_tokens, n_known, base_score, score."""
-    spark, passes = texts.sparkSession, []
-    for start in range(0, blocks, BLOCKS):
-        bits = np.zeros(min(BLOCKS, blocks - start) * BLOCK_BITS // 8, np.uint8)
-        for block, data in filled.where(F.col("block").between(start, start + BLOCKS - 1)).toLocalIterator():
-            at = (block - start) * BLOCK_BITS // 8
-            bits[at : at + BLOCK_BITS // 8] = np.frombuffer(data, np.uint8)
-        passes.append(_pass(texts, spark.sparkContext.broadcast(bits), blocks, start, held, scale))
+    return texts.select("row", "text").dropDuplicates(["row"]).join(lists, "row", "left")
+
+
+def _scores(texts: DataFrame, filters: DataFrame, parts: int, held, scale: float) -> DataFrame:
+    """row, n_tokens, n_known, base_score, score. One section of the filters at a
+    time is held, by the driver and by every worker."""
+    blocks = np.ones(parts, np.int64)
+    for part, n in filters.select("part", "blocks").toLocalIterator():
+        blocks[part] = n
+    # Where each part's blocks begin, and the section it is in.
+    begins = np.cumsum(blocks) - blocks
+    section, passes = begins // BLOCKS, []
+    for number in np.unique(section).tolist():
+        first, last = np.flatnonzero(section == number)[[0, -1]].tolist()
+        bits = np.zeros(int(blocks[first : last + 1].sum()) * BLOCK_BITS // 8, np.uint8)
+        for part, data in filters.where(F.col("part").between(first, last)).select("part", "bits").toLocalIterator():
+            at = int(begins[part] - begins[first]) * BLOCK_BITS // 8
+            bits[at : at + len(data)] = np.frombuffer(data, np.uint8)
+        shared = texts.sparkSession.sparkContext.broadcast((bits, blocks, begins - begins[first], first, last))
+        passes.append(stored(_pass(texts, shared, held, scale), "language_scores"))
+        shared.destroy()
     if len(passes) == 1:
         return passes[0].withColumn("score", F.col("score") + F.col("gain")).drop("gain")
-    scores = passes[0]
-    for more in passes[1:]:
-        scores = scores.union(more)
     same = [F.max(c).alias(c) for c in ("n_tokens", "n_known", "base_score")]
-    return scores.groupBy("row").agg(*same, (F.max("score") + F.sum("gain")).alias("score"))
+    return reduce(DataFrame.union, passes).groupBy("row").agg(*same, (F.max("score") + F.sum("gain")).alias("score"))
 
 
-def _pass(texts: DataFrame, bits, blocks: int, start: int, held, scale: float) -> DataFrame:
+def _pass(texts: DataFrame, filters, held, scale: float) -> DataFrame:
     """row, n_tokens, n_known, base_score, score (as if no pair were known), gain
-    (what the pairs in the blocks from ``start`` on add to it)."""
+    (what the pairs in the parts that ``filters`` holds add to it)."""
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bits, blocks, begins, from_part, to_part = filters.value
         for frame, words, lengths in _groups(frames):
             word, at = np.unique(words, return_inverse=True)
             n, followers, kept = totals = np.zeros((len(TOTALS), len(word)))
@@ -277,11 +299,13 @@ def _pass(texts: DataFrame, bits, blocks: int, start: int, held, scale: float) -
             rest, share = 1 - kept * weight, (n + ADDED) / scale
 
             pair, one, which = np.unique(_pairs(words), return_index=True, return_inverse=True)
-            here = _block(pair, blocks)
-            here = np.flatnonzero((here >= start) & (here < start + BLOCKS))
+            part = _part(pair, len(blocks))
+            here = np.flatnonzero((part >= from_part) & (part <= to_part))
+            part, looked_up = part[here], pair[here]
             v, w = at[one[here]], at[one[here] + 1]
             alone, gain = rest[v] * share[w], np.zeros(len(pair))
-            gain[here] = np.log10(1 + value(look_up(bits.value, blocks, start, pair[here])) * weight[v] / alone)
+            level = look_up(bits, begins[part] + _block(looked_up, blocks[part]), looked_up)
+            gain[here] = np.log10(1 + value(level) * weight[v] / alone)
 
             texts = np.cumsum(lengths) - lengths
             base = np.add.reduceat(np.log10(share)[at[1:]], texts)
