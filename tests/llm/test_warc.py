@@ -58,6 +58,18 @@ def test_damage_is_located(replicas):
     assert found == {(r.file, r.number) for r in rows if r.file == first} | {(r.file, r.number) for r in cut}
 
 
+def test_added_data_is_found(replicas):
+    """A replica's file gets more bytes, and a file is added, on purpose."""
+    _, index, folder = replicas
+    last = max(index.collect(), key=lambda r: (r.file, r.number))
+    with open(f"{folder}/b/{last.file}", "ab") as file:
+        file.write(b"x" * 400)
+    with open(f"{folder}/b/extra.warc.gz", "wb") as file:
+        file.write(b"y")
+    found = {(r.page_id, r.file, r.offset, r.length) for r in audit(index, f"{folder}/a", f"{folder}/b").collect()}
+    assert found == {(None, last.file, last.offset + last.length, None), (None, "extra.warc.gz", 0, None)}
+
+
 def test_no_pages(spark, scratch_dir):
     index = write_warc(spark.createDataFrame([], "page_id long, url string, html string, file int"), f"{scratch_dir}/a")
     assert audit(index, f"{scratch_dir}/a", f"{scratch_dir}/b").count() == 0

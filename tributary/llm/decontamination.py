@@ -230,7 +230,7 @@ def _search(docs: DataFrame, space: LatentSpace, rows: list) -> DataFrame:
         space, lengths, directions, items, answers, ids = shared.value
         numbers, words_in = _Numbers(space.number), np.array([len(n) for n in items])
         for frame in frames:
-            found = []
+            found, columns = [], ["doc_id", "missing", "item_id", "in_order"]
             for members, starts, steps in _chunks(frame["text"], numbers):
                 sums = np.zeros((len(steps), space.vectors.shape[1]), np.float32)
                 for column in steps.T:
@@ -255,10 +255,13 @@ def _search(docs: DataFrame, space: LatentSpace, rows: list) -> DataFrame:
                     key, wanted = (members[owner[i]], int(item[i])), items[item[i]].tolist()
                     if best.get(key, 0.0) < 1.0:
                         best[key] = max(best.get(key, 0.0), common_subsequence(wanted, words[begin[i] : end[i]].tolist()) / len(wanted))
-                found += [(frame["doc_id"].iloc[row], ids[item], share) for (row, item), share in best.items() if share >= IN_ORDER]
-            yield pd.DataFrame(found, columns=["doc_id", "item_id", "in_order"])
+                found += [(frame["doc_id"].iloc[row], frame["missing"].iloc[row], ids[item], share) for (row, item), share in best.items() if share >= IN_ORDER]
+            yield pd.DataFrame(found, columns=columns)
 
-    return docs.select("doc_id", "text").mapInPandas(search, "doc_id long, item_id long, in_order double")
+    # Beside a null, pandas would turn ids into floating-point numbers.
+    named = docs.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNull().alias("missing"), "text")
+    return (named.mapInPandas(search, "doc_id long, missing boolean, item_id long, in_order double")
+            .select(F.when(~F.col("missing"), F.col("doc_id")).alias("doc_id"), "item_id", "in_order"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -10,6 +10,12 @@ def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
 
+def names_in(uri: str) -> list[str]:
+    """Names of the files right below a folder; none if there is no such folder."""
+    system, path = open_store(uri)
+    return sorted(f.base_name for f in system.get_file_info(fs.FileSelector(path, allow_not_found=True)) if f.is_file)
+
+
 def create(uri: str, data_of):
     """Write a new file by calling ``data_of(stream)``; returns what that returns."""
     system, path = open_store(uri)

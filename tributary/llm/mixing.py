@@ -70,20 +70,21 @@ def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, size: float
     are repeated equally often. Needs doc_id, text and source; an empty table
     gives no rows."""
     docs = docs.drop("copy")
+    # The input's columns stay inside one struct, so none can clash with those added here.
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
     rates = repetition_rates(docs, weights, size)
     tables = stored(rates.mapInPandas(_distributions, "source string, rate double, draws int, at_most array<double>"),
-                    "mixing_rates").select(F.struct("draws", "at_most").alias("_mix"), F.col("source").alias("_source"))
-    joined = docs.join(tables, docs["source"].eqNullSafe(tables["_source"]))
+                    "mixing_rates")
+    joined = rows.join(tables, F.col("row.source").eqNullSafe(F.col("source")))
     count = F.aggregate(
-        F.sequence(F.lit(1), F.col("_mix.draws")), F.lit(0),
+        F.sequence(F.lit(1), F.col("draws")), F.lit(0),
         lambda total, part: total + F.size(F.filter(
-            "_mix.at_most", lambda p: p <= unit_hash(F.lit(seed), "doc_id", "text", part))))
-    copies = joined.withColumn("_copies", F.array_repeat(F.lit(0), count))
-    mixed = copies.select(*[docs[c] for c in docs.columns], F.posexplode("_copies").alias("copy", "_zero"))
-    mixed = mixed.withColumn("copy", F.col("copy") + 1).drop("_zero")
+            "at_most", lambda p: p <= unit_hash(F.lit(seed), "row.doc_id", "row.text", part))))
+    copies = joined.select("row", F.array_repeat(F.lit(0), count).alias("copies"))
+    mixed = copies.select("row", F.posexplode("copies").alias("copy", "zero")).select("row", (F.col("copy") + 1).alias("copy"))
     # A random task for each copy and a random place within it.
-    return (mixed.repartition(F.xxhash64(F.lit(seed), "doc_id", "copy"))
-            .sortWithinPartitions(F.xxhash64("copy", "doc_id", F.lit(seed))))
+    return (mixed.repartition(F.xxhash64(F.lit(seed), "row.doc_id", "copy"))
+            .sortWithinPartitions(F.xxhash64("copy", "row.doc_id", F.lit(seed))).select("row.*", "copy"))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

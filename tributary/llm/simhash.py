@@ -232,7 +232,8 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance:
     content = F.xxhash64(docs["text"])
     rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_doc_id"]) & (content == kept["_content"]), "left_semi")
     # Only exact repeats of a whole document can be left.
-    return rows.withColumn("_content", F.xxhash64("text")).dropDuplicates(["doc_id", "_content"]).drop("_content")
+    return (rows.select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64("text").alias("content"))
+            .dropDuplicates(["doc_id", "content"]).select("row.*"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -225,7 +225,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     A null text is empty. Earlier means a smaller doc_id, then an earlier place;
     rows with one doc_id are ordered by a hash of their text, and repeats of a
     whole row come after it. An empty table gives no rows."""
-    texts = docs.select("doc_id", "text", _order(F.col("doc_id")).alias("doc"), F.xxhash64("text").alias("text_hash"))
+    texts = docs.select("doc_id", "text", _order(F.col("doc_id")).alias("doc"), F.xxhash64("text").alias("text_hash"),
+                        F.col("doc_id").isNull().alias("missing"))
     name = ["doc", "text_hash"]
 
     def anchors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -281,10 +282,12 @@ def _apply(texts: DataFrame) -> DataFrame:
                 gone = np.cumsum(steps)[:-1] > 0
                 kept = data[~gone].tobytes()
                 rows.append((len(data), int(gone.sum()), int((np.diff(gone, prepend=False) & gone).sum()), hashlib.sha256(kept).hexdigest(), kept))
-            yield pd.concat([frame[["doc_id", "doc", "text_hash"]].reset_index(drop=True),
+            yield pd.concat([frame[["missing", "doc", "text_hash"]].reset_index(drop=True),
                              pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])], axis=1)
 
-    return texts.mapInPandas(apply, "doc_id long, doc long, text_hash long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    # Beside a null, pandas would turn ids into floating-point numbers, so ``doc`` goes in place of doc_id.
+    applied = texts.drop("doc_id").mapInPandas(apply, "missing boolean, doc long, text_hash long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    return applied.select(F.when(~F.col("missing"), F.col("doc")).alias("doc_id"), *applied.columns[1:])
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

@@ -187,10 +187,19 @@ def _fingerprints(doc_id: np.ndarray, copy: np.ndarray) -> np.ndarray:
 
 
 def _keys(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """A missing doc_id is told from 0 by a negative copy number."""
-    missing = frame["doc_id"].isna().to_numpy()
-    copy = frame["copy"].to_numpy().astype(np.int64)
-    return frame["doc_id"].fillna(0).to_numpy().astype(np.int64), np.where(missing, -1 - copy, copy)
+    return frame["doc_id"].to_numpy().astype(np.int64), frame["copy"].to_numpy().astype(np.int64)
+
+
+def _without_nulls(keys: DataFrame) -> DataFrame:
+    """A missing doc_id becomes 0, told from a real one by a negative copy number:
+    beside a null, pandas would turn ids into floating-point numbers."""
+    missing, copy = F.col("doc_id").isNull(), F.col("copy")
+    return keys.withColumns({"doc_id": F.coalesce("doc_id", F.lit(0)), "copy": F.when(missing, -1 - copy).otherwise(copy)})
+
+
+def _with_nulls(keys: DataFrame) -> DataFrame:
+    copy = F.col("copy")
+    return keys.withColumns({"doc_id": F.when(copy >= 0, F.col("doc_id")), "copy": F.when(copy < 0, -1 - copy).otherwise(copy)})
 
 
 # ---- the store
@@ -221,9 +230,9 @@ class TokenStore:
                 found[name] = np.frombuffer(entry[name], "<i8")[slot]
             return found[held]
 
-        parted = keys.select("doc_id", "copy", _part(self.parts).alias("part"))
-        return (parted.groupBy("part").cogroup(self.index.groupBy("part"))
-                .applyInPandas(look_up, "doc_id long, copy int, shard int, position long, n_tokens long"))
+        parted = _without_nulls(keys.select("doc_id", "copy")).withColumn("part", _part(self.parts))
+        return _with_nulls(parted.groupBy("part").cogroup(self.index.groupBy("part"))
+                           .applyInPandas(look_up, "doc_id long, copy int, shard int, position long, n_tokens long"))
 
     def read(self, places: DataFrame) -> DataFrame:
         """``places`` (as ``locate`` returns them) with start, the number of ids
@@ -239,10 +248,10 @@ class TokenStore:
                         ids += [pd.Series([source.read_at(n * width, p * width) for p, n in zip(rows["position"], rows["n_tokens"], strict=True)], rows.index)]
                 yield frame.drop(columns="file").assign(ids=pd.concat(ids) if ids else [])
 
-        placed = places.join(self.shards, "shard").select(
+        placed = _without_nulls(places).join(self.shards, "shard").select(
             "doc_id", "copy", (F.col("start") + F.col("position")).alias("start"), "position", "n_tokens", "file")
-        return (placed.repartition("file").sortWithinPartitions("file", "position")
-                .mapInPandas(fetch, "doc_id long, copy int, start long, position long, n_tokens long, ids binary"))
+        return _with_nulls(placed.repartition("file").sortWithinPartitions("file", "position")
+                           .mapInPandas(fetch, "doc_id long, copy int, start long, position long, n_tokens long, ids binary"))
 
 
 def _part(parts: int):
@@ -264,22 +273,22 @@ def write_tokens(docs: DataFrame, definition: str, end: int = END) -> TokenStore
         written: list[pd.DataFrame] = []
 
         def fill(out) -> None:
-            position, copy, last = 0, 0, object()
+            position, copy, last = 0, 0, None
             for frame in frames:
                 rows = []
-                for missing, doc_id, ids in zip(frame["doc_id"].isna(), frame["doc_id"], encode_all(frame["text"], definition, end), strict=True):
-                    key = None if missing else int(doc_id)
-                    copy, last = copy + 1 if key == last else 0, key
+                for missing, doc_id, ids in zip(frame["missing"], frame["doc_id"], encode_all(frame["text"], definition, end), strict=True):
+                    copy, last = copy + 1 if (missing, doc_id) == last else 0, (missing, doc_id)
                     out.write(ids)
-                    rows.append((key, copy, position, len(ids) // width))
+                    rows.append((doc_id, -1 - copy if missing else copy, position, len(ids) // width))
                     position += len(ids) // width
-                written.append(pd.DataFrame(rows, columns=["doc_id", "copy", "position", "n_tokens"]).astype({"doc_id": "Int64"}))
+                written.append(pd.DataFrame(rows, columns=["doc_id", "copy", "position", "n_tokens"]))
 
         create(file, fill)
         for frame in written:
             yield frame.assign(shard=shard, file=file)
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+               .select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNull().alias("missing"), "text"))
     entries = stored(ordered.mapInPandas(write, "doc_id long, copy int, position long, n_tokens long, shard int, file string"), "token_entries")
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = (entries.groupBy("shard", "file").agg(F.sum("n_tokens").alias("n"))

@@ -3,7 +3,8 @@
 Pages are written as WARC files, one gzip member per record, with an index of
 the byte range of every record. To audit two replicas of the files, each range
 is hashed on both sides and the hashes are combined upwards in offset order, up
-to one root per file. Only files whose roots differ are opened up again, level
+to one root per file. What follows the last record of a file counts as a range
+too, and so does a file that the index doesn't know. Only files whose roots differ are opened up again, level
 by level and only below nodes that differ, down to the damaged ranges.
 """
 
@@ -21,10 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.llm.common import stored
-from tributary.llm.files import create, open_store
+from tributary.llm.files import create, names_in, open_store
 
 # Children of a tree node.
 FANOUT = 32
+CHUNK = 1 << 22
 INDEX = "page_id long, file string, number long, offset long, length long"
 
 
@@ -50,24 +52,47 @@ def write_warc(pages: DataFrame, folder: str) -> DataFrame:
             number = offset = 0
             for frame in frames:
                 lengths = []
-                for page_id, url, html in zip(frame["page_id"], frame["url"], frame["html"], strict=True):
-                    data = record(None if pd.isna(page_id) else int(page_id), url, html)
+                for page_id, missing, url, html in zip(*(frame[c] for c in ("page_id", "missing", "url", "html")), strict=True):
+                    data = record(None if missing else page_id, url, html)
                     out.write(data)
                     lengths.append(len(data))
                 ends = offset + pd.Series(lengths, dtype="int64").cumsum()
-                entries.append(pd.DataFrame({"page_id": frame["page_id"].to_numpy(), "file": file, "number": range(number, number + len(frame)),
+                entries.append(pd.DataFrame({"page_id": frame["page_id"].to_numpy(), "missing": frame["missing"].to_numpy(), "file": file, "number": range(number, number + len(frame)),
                                              "offset": ends - lengths, "length": lengths}))
                 number, offset = number + len(frame), offset + sum(lengths)
 
         create(f"{folder}/{file}", fill)
         yield from entries
 
-    return stored(pages.select("page_id", "url", "html").mapInPandas(write, INDEX), "warc_index")
+    # Beside a null, pandas would turn ids into floating-point numbers.
+    named = pages.select(F.coalesce("page_id", F.lit(0)).alias("page_id"), F.col("page_id").isNull().alias("missing"), "url", "html")
+    index = named.mapInPandas(write, f"{INDEX}, missing boolean").withColumn("page_id", F.when(~F.col("missing"), F.col("page_id")))
+    return stored(index.drop("missing"), "warc_index")
+
+
+def _with_ends(index: DataFrame, *folders: str) -> DataFrame:
+    """``index`` with a range of length -1, which has no end, after the last record
+    of each file and for each other file of the ``folders``."""
+    ends = index.groupBy("file").agg((F.max("number") + 1).alias("number"), F.max(F.col("offset") + F.col("length")).alias("offset"))
+    names = [(name,) for name in sorted({name for folder in folders for name in names_in(folder)})]
+    present = index.sparkSession.createDataFrame(names, "file string")
+    unknown = present.join(ends, "file", "left_anti").select("file", F.lit(0).alias("number"), F.lit(0).alias("offset"))
+    return index.unionByName(ends.union(unknown).withColumns({"page_id": F.lit(None).cast("long"), "length": F.lit(-1)}))
+
+
+def _hash_from(source, at: int) -> str:
+    """Hash of all that follows ``at``, read in chunks."""
+    found, size = hashlib.sha256(), source.size()
+    while at < size:
+        found.update(data := source.read_at(min(CHUNK, size - at), at))
+        at += len(data)
+    return found.hexdigest()
 
 
 def hash_ranges(index: DataFrame, folder: str) -> DataFrame:
     """file, number and hash of the bytes that ``folder`` holds in each range of
-    ``index``. A missing file and a range beyond its end hash as empty."""
+    ``index``; a range of length -1 goes to the end of the file. A missing file and
+    a range beyond its end hash as empty."""
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             hashes = []
@@ -76,9 +101,9 @@ def hash_ranges(index: DataFrame, folder: str) -> DataFrame:
                 if system.get_file_info(path).is_file:
                     with system.open_input_file(path) as source:
                         size = source.size()
-                        data = [source.read_at(min(n, max(0, size - at)), at) if at < size else b""
-                                for at, n in zip(rows["offset"], rows["length"], strict=True)]
-                        hashes.append(pd.Series([hashlib.sha256(d).hexdigest() for d in data], rows.index))
+                        found = [_hash_from(source, at) if n < 0 else hashlib.sha256(source.read_at(min(n, size - at), at) if at < size else b"").hexdigest()
+                                 for at, n in zip(rows["offset"], rows["length"], strict=True)]
+                        hashes.append(pd.Series(found, rows.index))
                 else:
                     hashes.append(pd.Series(hashlib.sha256(b"").hexdigest(), rows.index))
             yield frame[["file", "number"]].assign(hash=pd.concat(hashes) if hashes else "")
@@ -101,7 +126,11 @@ def merkle_tree(leaves: DataFrame, height: int) -> list[DataFrame]:
 def audit(index: DataFrame, folder: str, replica: str) -> DataFrame:
     """The records of ``index`` whose bytes differ between two folders that hold
     the same WARC files: page_id, file, number, offset, length, and the hash on
-    either side. Equal replicas give no rows."""
+    either side. Equal replicas give no rows.
+
+    Bytes after the last record of a file, and files that the index doesn't know,
+    are reported without page_id and length. An unknown empty file is no damage."""
+    index = stored(_with_ends(index, folder, replica), "warc_ranges")
     longest = index.agg(F.max("number")).first()[0] or 0
     height = next(h for h in range(1, 64) if FANOUT**h > longest)
     trees = [merkle_tree(hash_ranges(index, place), height) for place in (folder, replica)]
@@ -116,4 +145,4 @@ def audit(index: DataFrame, folder: str, replica: str) -> DataFrame:
 
     damaged = reduce(lambda above, level: differing(level, above), range(height, -1, -1), None)
     return index.join(damaged, ["file", "number"]).select(
-        "page_id", "file", "number", "offset", "length", "hash", "replica_hash")
+        "page_id", "file", "number", "offset", F.when(F.col("length") >= 0, F.col("length")).alias("length"), "hash", "replica_hash")
