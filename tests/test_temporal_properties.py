@@ -7,7 +7,9 @@ from __future__ import annotations
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from tributary.operators import ranges
 from tributary.operators.temporal import asof_join, neighbour
 
 FACT = "k string, t long, seq long, v double"
@@ -68,3 +70,29 @@ def test_neighbour_equals_brute_force(spark, data, bucket, direction):
         j = i - 1 if direction == "previous" else i + 1
         want[r[2]] = rows[j][2] if 0 <= j < len(rows) and rows[j][0] == r[0] else None
     assert got == want
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(data=tables(), grace=st.sampled_from([None, 0, 3, 7, 30]))
+def test_asof_join_over_ranges_equals_brute_force(spark, data, grace):
+    """Ranges of three rows are often shorter than the grace period."""
+    dims, facts = data
+    f, d = spark.createDataFrame(facts, FACT), spark.createDataFrame(dims, DIM)
+    split = ranges.busy_ranges(f, "k", "t", rows=3)
+    rows = asof_join(f, d, "k", ["name"], time="t", seq="seq", grace_ms=grace, bucket_ms=10, ranges=split).collect()
+    got = {r["seq"]: (r["_dim"]["seq"] if r["_dim"] else None, r["match_kind"]) for r in rows}
+    assert len(got) == len(rows)
+    assert got == brute_asof(dims, facts, grace)
+
+
+def test_ranges_of_a_busy_day_are_even(spark):
+    """Half of all rows have one key and lie in one hour of a day, most of them in its last minutes."""
+    hour = 3_600_000
+    busy = spark.range(40_000).selectExpr("'busy' k", f"bigint({hour} * sqrt(id / 40000)) t")
+    others = spark.range(40_000).selectExpr("string(id % 400) k", f"id * {hour} t")
+    df = busy.union(others)
+    split = ranges.busy_ranges(df, "k", "t", rows=500)
+    assert [r.k for r in split.collect()] == ["busy"]
+    sizes = sorted(r["count"] for r in df.join(split, "k").groupBy(ranges.range_of(F.col("t"))).count().collect())
+    assert len(sizes) == 80 and sizes[-1] < 3 * sizes[40]
+    assert ranges.busy_ranges(df, "k", "t") is None

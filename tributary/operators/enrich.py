@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tributary.operators.ranges import RANGE_ROWS, busy_ranges
 from tributary.operators.temporal import DEFAULT_BUCKET_MS, asof_join
 from tributary.sources.feeds import keyed
 
@@ -42,6 +43,7 @@ def priced_products(
     grace_ms: int | None = 5000,
     collapse_waiting: bool = True,
     bucket_ms: int = DEFAULT_BUCKET_MS,
+    range_rows: int = RANGE_ROWS,
 ) -> DataFrame:
     """Each price with the product version current at its time.
 
@@ -52,12 +54,16 @@ def priced_products(
     as a keyed buffer would hold them.  With ``grace_ms=None`` there is no
     wait: unmatched prices are returned with null product fields and
     ``match_kind`` orphan, and nothing collapses.
+
+    Products with more than ``range_rows`` prices are split into time ranges of
+    about that many rows, so that a busy day of one product isn't one task's.
     """
     facts = keyed(prices).select("product_id", "amount", "created_at", "seq")
     dims = keyed(products).select("product_id", "name", "created_at", "seq")
     j = asof_join(
         facts, dims, "product_id", ["name"], grace_ms=grace_ms, bucket_ms=bucket_ms,
         collapse_waiting=collapse_waiting and grace_ms is not None,
+        ranges=busy_ranges(facts, "product_id", rows=range_rows),
     )
     return j.select(
         "seq", "product_id", F.col("_dim.name").alias("name"), "amount",

@@ -9,7 +9,8 @@ the last dimension version before the bucket, for a previous/next-row scan the
 last (first) row of the neighbouring bucket.  The summary is aggregated map
 side before its shuffle and is scanned per key in bucket order, so its size is
 bounded by ``keys x buckets``, never by rows.  ``bucket_ms`` trades summary
-size against the size of the largest task.
+size against the size of the largest task.  Keys with too many rows in one
+bucket can be split into ranges of equal row count instead (``ranges``).
 
 Duplicates.  Redelivered rows repeat exactly.  Instead of a separate distinct
 (one more shuffle of the largest table), copies are removed inside the keyed
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.columns import MS_PER_DAY, floor_to
+from tributary.operators.ranges import range_of
 
 DEFAULT_BUCKET_MS = MS_PER_DAY
 
@@ -45,6 +47,7 @@ def asof_join(
     grace_ms: int | None = None,
     bucket_ms: int = DEFAULT_BUCKET_MS,
     collapse_waiting: bool = False,
+    ranges: DataFrame | None = None,
 ) -> DataFrame:
     """Join each fact to the dimension version current at its time.
 
@@ -58,7 +61,8 @@ def asof_join(
     largest ``seq``.
 
     Both inputs must have non-null ``key``, ``time`` and ``seq``; exact copies
-    (same ``seq``) count once.  Returns the fact columns, a struct column
+    (same ``seq``) count once.  ``ranges``, from ``busy_ranges``, splits the
+    busiest keys by row count instead of by fixed buckets.  Returns the fact columns, a struct column
     ``_dim`` (null for orphans) with ``time``, ``seq`` and ``dim_cols`` of the
     chosen version, and ``match_kind``.
     """
@@ -69,8 +73,14 @@ def asof_join(
     fact_cols = facts.columns
     dim_fields = [time, seq, *dim_cols]
 
-    f = facts.withColumn(_B, _bucket(time, bucket_ms))
-    d = dims.select(key, *dim_fields).withColumn(_B, _bucket(time, bucket_ms))
+    def bucketed(df: DataFrame, *extra: Column) -> DataFrame:
+        if ranges is None:
+            return df.withColumn(_B, _bucket(time, bucket_ms))
+        split = F.when(F.col("_starts").isNotNull(), range_of(F.col(time))).otherwise(_bucket(time, bucket_ms))
+        return df.join(ranges, key, "left").select(*df.columns, split.alias(_B), *extra)
+
+    f = bucketed(facts)
+    d = bucketed(dims.select(key, *dim_fields))
     dim_struct = F.struct(*[F.col(c) for c in dim_fields])
 
     # Last version of every (key, bucket): partial aggregation map side.
@@ -103,10 +113,22 @@ def asof_join(
         )
     frames = [fact_rows, dim_rows(d.select(key, _B, dim_struct.alias(_DIM)), 0), dim_rows(carry, 0)]
     if grace_ms:
-        ahead = (
-            d.where(F.pmod(F.col(time), F.lit(bucket_ms)) < F.lit(grace_ms))
-            .select(key, (F.col(_B) - 1).alias(_B), dim_struct.alias(_DIM))
-        )
+        if ranges is None:
+            ahead = (
+                d.where(F.pmod(F.col(time), F.lit(bucket_ms)) < F.lit(grace_ms))
+                .select(key, (F.col(_B) - 1).alias(_B), dim_struct.alias(_DIM))
+            )
+        else:
+            # Ranges may be shorter than the grace period: a version is seen from
+            # every range that begins within it.
+            early = F.col(time) - F.lit(grace_ms)
+            first = F.when(F.col("_starts").isNotNull(), range_of(early)).otherwise(
+                F.floor(early / F.lit(bucket_ms)).cast("long"))
+            ahead = (
+                bucketed(dims.select(key, *dim_fields), first.alias("_first"))
+                .where(F.col("_first") < F.col(_B))
+                .select(key, F.explode(F.sequence("_first", F.col(_B) - 1)).alias(_B), dim_struct.alias(_DIM))
+            )
         frames.append(dim_rows(ahead, 2))
     rows = frames[0]
     for other in frames[1:]:
