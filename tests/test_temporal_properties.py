@@ -5,11 +5,13 @@ dominant key all occur.  The rows are made up for the test."""
 
 from __future__ import annotations
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tributary.operators import ranges
+from tributary.operators.prices import moving_average
 from tributary.operators.temporal import asof_join, neighbour
 
 FACT = "k string, t long, seq long, v double"
@@ -85,6 +87,27 @@ def test_asof_join_over_ranges_equals_brute_force(spark, data, grace):
     assert got == brute_asof(dims, facts, grace)
 
 
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(data=tables(), window=st.sampled_from([1, 5, 10, 1000]))
+def test_moving_average_equals_brute_force(spark, data, window):
+    facts = set(data[1])
+    df = spark.createDataFrame(sorted(facts), "product_id string, created_at long, seq long, amount double")
+    got = {r["seq"]: (r["product_id"], r["created_at"], r["amount"], r["avg_1h"], r["n_1h"]) for r in moving_average(df, window).collect()}
+    assert len(got) == len(facts)
+    for k, t, seq, v in facts:
+        near = [f[3] for f in facts if f[0] == k and t - window < f[1] <= t]
+        assert got[seq] == (k, t, v, pytest.approx(sum(near) / len(near), abs=1e-9), len(near))
+
+
+def test_moving_average_reads_each_price_of_a_window_once(spark):
+    """A frame with a moving start is added up again for every row, which is
+    quadratic in the prices of a busy hour."""
+    df = spark.createDataFrame([("a", 1, 1, 2.0)], "product_id string, created_at long, seq long, amount double")
+    plan = moving_average(df)._jdf.queryExecution().optimizedPlan().toString()
+    frames = plan.count("specifiedwindowframe(")
+    assert frames and frames == plan.count("Frame, unboundedpreceding$(), currentrow$()")
+
+
 def test_ranges_of_a_busy_day_are_even(spark):
     """Half of all rows have one key and lie in one hour of a day, most of them in its last minutes."""
     hour = 3_600_000

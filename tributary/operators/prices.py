@@ -48,16 +48,26 @@ def moving_average(prices: DataFrame, window_ms: int = MS_PER_HOUR) -> DataFrame
     ``(t - window_ms, t]`` at each price.
 
     Rows are bucketed by ``window_ms``; each row is also copied into the next
-    bucket as context, so every frame lies inside one (product, bucket)
-    partition and no task holds more than two buckets of one product."""
-    p = prices.select("product_id", "amount", "created_at", "seq")
+    bucket, so every window lies inside one (product, bucket) partition and no
+    task holds more than two buckets of one product. A window is the end of one
+    bucket and the start of the next. Both are running sums, one from the latest
+    row back and one forwards, so a row costs the same however many prices its
+    window holds."""
     b = (floor_to("created_at", window_ms) / F.lit(window_ms)).cast("long")
-    own = p.withColumn("_b", b).withColumn("_own", F.lit(True))
-    ctx = p.withColumn("_b", b + 1).withColumn("_own", F.lit(False))
-    w = Window.partitionBy("product_id", "_b").orderBy("created_at").rangeBetween(-(window_ms - 1), 0)
-    out = own.unionByName(ctx).select(
-        "*", F.avg("amount").over(w).alias("avg_1h"), F.count(F.lit(1)).over(w).alias("n_1h"))
-    return out.where("_own").select("seq", "product_id", "created_at", "amount", "avg_1h", "n_1h")
+    own = prices.select("product_id", "amount", "seq", F.col("created_at").alias("_t"), b.alias("_b"), F.lit(True).alias("_own"))
+    # A copied row is outside the window from ``_t`` on.
+    before = prices.select("product_id", "amount", F.lit(None).cast("long").alias("seq"), (F.col("created_at") + window_ms).alias("_t"),
+                           (b + 1).alias("_b"), F.lit(False).alias("_own"))
+    bucket = Window.partitionBy("product_id", "_b")
+    back = bucket.orderBy(F.desc("_t"), F.desc("_own")).rowsBetween(Window.unboundedPreceding, 0)
+    forwards = bucket.orderBy("_t").rangeBetween(Window.unboundedPreceding, 0)
+    earlier, own_amount = F.when(~F.col("_own"), F.col("amount")), F.when(F.col("_own"), F.col("amount"))
+    out = own.unionByName(before).select(
+        "*", F.sum(earlier).over(back).alias("_sum_before"), F.count(earlier).over(back).alias("_n_before"),
+        F.sum(own_amount).over(forwards).alias("_sum"), F.count(own_amount).over(forwards).alias("_n")).where("_own")
+    n = F.col("_n_before") + F.col("_n")
+    total = F.coalesce("_sum_before", F.lit(0.0)) + F.col("_sum")
+    return out.select("seq", "product_id", F.col("_t").alias("created_at"), "amount", (total / n).alias("avg_1h"), n.alias("n_1h"))
 
 
 def daily_stats(prices: DataFrame) -> DataFrame:
