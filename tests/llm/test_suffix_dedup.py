@@ -2,7 +2,10 @@ from __future__ import annotations
 
 import hashlib
 import random
+from pathlib import Path
 
+from tributary.config import checkpoint_root
+from tributary.llm import suffix_dedup
 from tributary.llm.suffix_dedup import front_code, merge, without_repeats
 
 
@@ -46,3 +49,27 @@ def test_merge_sorts_and_knows_shared_prefixes():
         assert [m[1] for m in merged] == sorted(t for run in texts for t in run)
         for (_, a, _), (shared, b, _) in zip(merged, merged[1:], strict=False):
             assert a[:shared] == b[:shared] and a[shared : shared + 1] != b[shared : shared + 1] or a == b
+
+
+def test_anchor_with_many_different_spans(spark, monkeypatch):
+    """Invented texts: one passage with a different word in each; its anchors have more spans than a task takes."""
+    draw = random.Random(5)
+    passage = ["".join(draw.choice("abcdefgh") for _ in range(7)) for _ in range(60)]
+    rows = [(i, " ".join([*passage[: i % 50], f"{i}x{i}", *passage[i % 50 :]])) for i in range(60)]
+    monkeypatch.setattr(suffix_dedup, "TASK_SPANS", 5)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert sorted((tuple(r) for r in without_repeats(docs).collect()), key=repr) == slow(rows)
+
+
+def test_intermediate_tables_are_deleted(spark):
+    """Only the list of repeats stays; it is smaller than the texts, which the tables before it are not."""
+    draw = random.Random(6)
+    words = ["".join(draw.choice("abcdefgh") for _ in range(7)) for _ in range(500)]
+    rows = [(i, " ".join(words[: 400 + i] + [str(i)] + words[i:])) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = {f for f in root.rglob("*.parquet") if f.is_file()}
+    found = without_repeats(docs)
+    made = {f for f in root.rglob("*.parquet") if f.is_file()} - before
+    assert {f.relative_to(root).parts[0] for f in made} == {"suffix_repeats"}
+    assert sorted((tuple(r) for r in found.collect()), key=repr) == slow(rows)

@@ -42,6 +42,22 @@ def briefly_stored(df: DataFrame, name: str) -> Iterator[DataFrame]:
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+@contextmanager
+def no_old_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop the shuffle files of each stored table as soon as it is
+    written, for jobs whose shuffles are together larger than the texts."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def unit_hash(*keys: Column | str) -> Column:
     """A double in the open interval (0, 1) that depends only on ``keys``."""
     bits = F.shiftrightunsigned(F.xxhash64(*keys), 12)

@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
@@ -30,7 +29,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.common import briefly_stored, read_table, stored
+from tributary.llm.common import briefly_stored, no_old_shuffles, read_table, stored
 
 # One document in this many is left out of training, by the hash of its id.
 FOLDS = 10
@@ -198,26 +197,10 @@ def score_documents(docs: DataFrame, train: DataFrame | None = None) -> DataFram
 
     ``train`` is by default all rows that aren't held out. A null text is empty.
     An empty table gives no rows; without training text all words are unseen."""
-    with _no_old_shuffles(docs.sparkSession):
+    with no_old_shuffles(docs.sparkSession):
         return _scored(docs, docs.where(~held_out(F.col("doc_id"))) if train is None else train)
 
 
-@contextmanager
-def _no_old_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark drop the shuffle files of each stored table as soon as it is
-    written: those of the pairs are larger than the texts."""
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, "true")
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
-
-
 def _scored(docs: DataFrame, train: DataFrame) -> DataFrame:
     size = train.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // PART_BYTES + 1

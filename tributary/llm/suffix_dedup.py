@@ -9,14 +9,16 @@ prefix is compared, or even decoded, twice. Equal neighbours are repeats.
 
 Most suffixes can't repeat and are never sent. Each LENGTH-byte string is named
 by its anchor, the GRAM bytes with the smallest hash in it. Equal strings have
-equal anchors, so only spans whose anchor occurs twice are sorted: first as
-wholes, then, where spans of one anchor differ, string by string.
+equal anchors, so only spans whose anchor occurs twice are sorted. Where spans of
+one anchor differ, their strings are compared: in one task for each anchor, or by
+the same merge sort if an anchor has very many different spans.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 
 import numpy as np
 import pandas as pd
@@ -24,13 +26,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.config import shuffle_partitions
-from tributary.llm.common import read_table, stored
+from tributary.llm.common import briefly_stored, no_old_shuffles, read_table, stored
 
 LENGTH = 100
 GRAM = 32
 # Bytes of text in one sorted run, and spans drawn to set the ranges of the merge.
 RUN_BYTES = 1 << 24
 SAMPLED_SPANS = 20_000
+# Different spans of one anchor whose strings one task holds; about 5 KB each.
+TASK_SPANS = 20_000
 # Rows of a frame that a task hands to Spark.
 FRAME_ROWS = 1 << 16
 
@@ -65,16 +69,27 @@ def anchored_spans(data: bytes, length: int = LENGTH, gram: int = GRAM) -> tuple
 
 def framed(pieces: Iterable[tuple[int, list]], columns: list[str]) -> Iterator[pd.DataFrame]:
     """Frames of about FRAME_ROWS rows from small pieces: the rows of each, and per
-    column a list or one value for all of them."""
+    column an array or one value for all of them."""
     held: list[list] = [[] for _ in columns]
-    for rows, values in pieces:
+    sizes: list[int] = []
+
+    def frame() -> pd.DataFrame:
+        return pd.DataFrame({name: np.concatenate(values) if isinstance(values[0], np.ndarray) else np.repeat(values, sizes)
+                             for name, values in zip(columns, held, strict=True)})
+
+    rows = 0
+    for size, values in pieces:
+        if not size:
+            continue
+        sizes.append(size)
+        rows += size
         for column, value in zip(held, values, strict=True):
-            column.extend(value if isinstance(value, list) else [value] * rows)
-        if len(held[0]) >= FRAME_ROWS:
-            yield pd.DataFrame(dict(zip(columns, held, strict=True)))
-            held = [[] for _ in columns]
-    if held[0]:
-        yield pd.DataFrame(dict(zip(columns, held, strict=True)))
+            column.append(value)
+        if rows >= FRAME_ROWS:
+            yield frame()
+            held, sizes, rows = [[] for _ in columns], [], 0
+    if rows:
+        yield frame()
 
 
 def _shared(a: bytes, b: bytes, known: int = 0) -> int:
@@ -130,8 +145,9 @@ def merge(runs: list[Iterator[tuple[int, bytes, tuple]]]) -> Iterator[tuple[int,
             node //= 2
 
 
-def first_occurrences(spans: DataFrame, cuts: list[bytes], each_string: bool = False) -> DataFrame:
-    """``spans`` with ``repeated``: whether an equal ``data`` has an earlier owner
+@contextmanager
+def first_occurrences(spans: DataFrame, cuts: list[bytes], each_string: bool = False) -> Iterator[DataFrame]:
+    """For the body of a ``with`` statement: ``spans`` with ``repeated``: whether an equal ``data`` has an earlier owner
     (doc, text_hash, at). Of equal spans only the earliest of each task is sent,
     so a text copied any number of times takes one row per task. ``cuts`` are the
     bounds of the ranges that are merged apart. With ``each_string``, all LENGTH-byte
@@ -206,10 +222,47 @@ def first_occurrences(spans: DataFrame, cuts: list[bytes], each_string: bool = F
                 owners = np.frombuffer(row["owners"], "<i8").reshape(-1, 4)
                 yield pd.DataFrame(owners, columns=columns).assign(length=np.frombuffer(row["lengths"], "<i4"), repeated=True, data=b"")
 
-    runs = stored(spans.mapInPandas(send, "part int, shared binary, rests binary, lengths binary, owners binary"), "suffix_runs")
     result = "anchor long, doc long, text_hash long, at long, length long, repeated boolean, data binary"
-    return stored(runs.where("part >= 0").groupBy("part").applyInPandas(receive, result)
-                  .union(runs.where("part < 0").mapInPandas(unpack, result)), "suffix_order")
+    sorted_runs = spans.mapInPandas(send, "part int, shared binary, rests binary, lengths binary, owners binary")
+    with ExitStack() as kept:
+        with briefly_stored(sorted_runs, "suffix_runs") as runs:
+            order = (runs.where("part >= 0").groupBy("part").applyInPandas(receive, result)
+                     .union(runs.where("part < 0").mapInPandas(unpack, result)))
+            order = kept.enter_context(briefly_stored(order, "suffix_order"))
+        yield order
+
+
+def repeats_by_anchor(spans: DataFrame) -> DataFrame:
+    """doc, text_hash, at and length of the passages of ``spans`` made of strings that
+    an earlier span of the same anchor has too. One task holds the strings of an anchor."""
+    order = ["anchor", "doc", "text_hash", "at"]
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last, first, seen = None, b"", set()
+        for frame in frames:
+            found = []
+            for anchor, doc, text_hash, at, data in zip(*(frame[c].tolist() for c in [*order, "data"]), strict=True):
+                if anchor != last:
+                    last, first, seen = anchor, data, set()
+                    continue
+                if not seen:
+                    seen.update(first[i : i + LENGTH] for i in range(len(first) - LENGTH + 1))
+                start = None
+                for i in range(len(data) - LENGTH + 1):
+                    string = data[i : i + LENGTH]
+                    if string in seen:
+                        start = i if start is None else start
+                        continue
+                    seen.add(string)
+                    if start is not None:
+                        found.append((doc, text_hash, at + start, i - 1 - start + LENGTH))
+                        start = None
+                if start is not None:
+                    found.append((doc, text_hash, at + start, len(data) - start))
+            yield pd.DataFrame(found, columns=["doc", "text_hash", "at", "length"])
+
+    return spans.select(*order, "data").repartition("anchor").sortWithinPartitions(*order).mapInPandas(
+        compare, "doc long, text_hash long, at long, length long")
 
 
 def _order(doc_id: Column) -> Column:
@@ -227,46 +280,60 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     whole row come after it. An empty table gives no rows."""
     texts = docs.select("doc_id", "text", _order(F.col("doc_id")).alias("doc"), F.xxhash64("text").alias("text_hash"),
                         F.col("doc_id").isNull().alias("missing"))
+    with no_old_shuffles(docs.sparkSession):
+        return _apply(texts.join(_removed(texts), ["doc", "text_hash"], "left"))
+
+
+def _spans(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The spans of the ``wanted`` anchors of each text, as SPANS."""
+    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = []
+            for doc, text_hash, text, anchors in zip(frame["doc"], frame["text_hash"], frame["text"], frame["anchors"], strict=True):
+                data = _data(text)
+                anchor, first, last = anchored_spans(data)
+                again = np.isin(anchor, anchors)
+                rows += [(a, doc, text_hash, start, data[start : end + LENGTH])
+                         for a, start, end in zip(anchor[again].tolist(), first[again].tolist(), last[again].tolist(), strict=True)]
+            yield pd.DataFrame(rows, columns=["anchor", "doc", "text_hash", "at", "data"])
+
+    name = ["doc", "text_hash"]
+    return texts.dropDuplicates(name).join(wanted, name).mapInPandas(cut, SPANS)
+
+
+def _removed(texts: DataFrame) -> DataFrame:
+    """For each text with repeats, the passages to remove: doc, text_hash, removed."""
     name = ["doc", "text_hash"]
 
     def anchors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def found() -> Iterator[tuple[int, list]]:
             for frame in frames:
                 for doc, text_hash, text in zip(frame["doc"], frame["text_hash"], frame["text"], strict=True):
-                    anchor, first, last = anchored_spans(_data(text))
-                    yield len(anchor), [anchor.tolist(), doc, text_hash, first.tolist(), last.tolist()]
+                    anchor = anchored_spans(_data(text))[0]
+                    yield len(anchor), [anchor, doc, text_hash]
 
-        return framed(found(), ["anchor", *name, "first", "last"])
+        return framed(found(), ["anchor", *name])
 
-    marks = texts.mapInPandas(anchors, "anchor long, doc long, text_hash long, first long, last long")
+    marks = texts.mapInPandas(anchors, "anchor long, doc long, text_hash long")
     twice = marks.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    wanted = (marks.join(twice, "anchor", "left_semi").groupBy(*name)
-              .agg(F.collect_set(F.struct("first", "last", "anchor")).alias("spans")))
-
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def found() -> Iterator[tuple[int, list]]:
-            for frame in frames:
-                for doc, text_hash, text, spans in zip(frame["doc"], frame["text_hash"], frame["text"], frame["spans"], strict=True):
-                    data = _data(text)
-                    yield len(spans), [[s["anchor"] for s in spans], doc, text_hash, [s["first"] for s in spans],
-                                       [data[s["first"] : s["last"] + LENGTH] for s in spans]]
-
-        return framed(found(), ["anchor", *name, "at", "data"])
-
-    repeated_texts = texts.dropDuplicates(name).join(wanted, name)
-    spans = stored(repeated_texts.mapInPandas(cut, SPANS), "suffix_spans")
-    rows = spans.count()
-    drawn = spans.sample(min(1.0, SAMPLED_SPANS / max(rows, 1)), seed=3).select(F.substring("data", 1, LENGTH).alias("d")).limit(2 * SAMPLED_SPANS)
-    drawn = sorted(bytes(r.d) for r in drawn.collect())
-    cuts = drawn[:: max(1, len(drawn) // (4 * shuffle_partitions(docs.sparkSession)))]
-    whole = first_occurrences(spans, cuts)
-
-    left = whole.where("not repeated")
-    several = left.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    single = first_occurrences(left.join(several, "anchor", "left_semi"), cuts, each_string=True)
-    removed = (whole.where("repeated").select(*name, "at", "length").union(single.where("repeated").select(*name, "at", "length"))
-               .groupBy(*name).agg(F.collect_list(F.struct("at", "length")).alias("removed")))
-    return _apply(texts.join(removed, name, "left"))
+    wanted = marks.join(twice, "anchor", "left_semi").groupBy(*name).agg(F.collect_set("anchor").alias("anchors"))
+    with ExitStack() as kept:
+        with ExitStack() as cutting:
+            with briefly_stored(wanted, "suffix_anchors") as wanted:
+                spans = cutting.enter_context(briefly_stored(_spans(texts, wanted), "suffix_spans"))
+            rows = spans.count()
+            drawn = spans.sample(min(1.0, SAMPLED_SPANS / max(rows, 1)), seed=3).select(F.substring("data", 1, LENGTH).alias("d")).limit(2 * SAMPLED_SPANS)
+            drawn = sorted(bytes(r.d) for r in drawn.collect())
+            cuts = drawn[:: max(1, len(drawn) // (4 * shuffle_partitions(texts.sparkSession)))]
+            whole = kept.enter_context(first_occurrences(spans, cuts))
+        left = whole.where("not repeated")
+        many = left.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > TASK_SPANS).select("anchor")
+        many = kept.enter_context(briefly_stored(many, "suffix_frequent"))
+        removed = whole.where("repeated").select(*name, "at", "length").union(repeats_by_anchor(left.join(many, "anchor", "left_anti")))
+        if not many.isEmpty():
+            single = kept.enter_context(first_occurrences(left.join(many, "anchor", "left_semi"), cuts, each_string=True))
+            removed = removed.union(single.where("repeated").select(*name, "at", "length"))
+        return stored(removed.groupBy(*name).agg(F.collect_list(F.struct("at", "length")).alias("removed")), "suffix_repeats")
 
 
 def _apply(texts: DataFrame) -> DataFrame:
