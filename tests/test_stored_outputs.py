@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tributary.config import job_dir
 from tributary.plans import enrichment, forecast, metrics, outputs
+from tributary.streaming.merge import once_each
 
 
 def test_rejected_metric_lines_are_counted_by_reason(spark, sf001):
@@ -32,3 +33,11 @@ def test_priced_products_reach_topic_and_metrics(spark, sf001):
 def test_demand_forecast_has_every_hour(spark, sf001):
     hours = forecast.demand_forecast(spark, sf001).groupBy("country_code").agg(F.countDistinct("hour_start").alias("n"))
     assert {r["n"] for r in hours.collect()} == {24}
+
+
+def test_copies_are_looked_for_after_rows_are_dealt(spark):
+    """Otherwise the memory of a task grows with the size of the input files."""
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "seq long, product_id string")
+    plan = once_each(rows)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.rindex("Aggregate") < plan.index("Exchange")
+    assert sorted(once_each(rows).collect()) == [(1, "a"), (2, None)]
