@@ -111,6 +111,7 @@ def test_readers_see_both_outputs_of_a_batch_or_none(spark, sf001, monkeypatch):
         publish.atomic_publish(spark, sf001, run_id=run_id)
     half = publish.visible(spark, job_dir(spark, "atomic_publish", run_id))
     assert {(r["output"], r["batch_id"]) for r in half.collect()} == {("topic", 0), ("metrics", 0)}
+    assert not [f for f in half.inputFiles() if "/rows/" in f], "each output tells its rows without a join to the others"
 
     monkeypatch.setattr(publish, "write_batch", write)
     seen = publish.atomic_publish(spark, sf001, run_id=run_id).collect()
