@@ -93,7 +93,7 @@ class HistoryTable:
             return
         days = [r["day"] for r in crowded]
         parts = self.spark.createDataFrame(crowded, "day string, parts int").select(F.col("day").cast("date"), "parts")
-        rows = self.read(days).drop("run").join(parts, "day").withColumn("part", F.pmod(F.hash("seq"), "parts")).drop("parts")
+        rows = self.read(days).drop("run").join(F.broadcast(parts), "day").withColumn("part", F.pmod(F.hash("seq"), "parts")).drop("parts")
         self._publish(rows, number, [(run, day) for run, day in valid if day not in days], "part")
         self._remove(self.replaced)
         self.replaced = [self._folder(run, day) for run, day in valid if day in days and run in self.made]
