@@ -9,6 +9,7 @@ import time
 from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_matches
 from test_restarts import DAY, NOW, deliver
@@ -16,6 +17,7 @@ from tributary.config import job_dir
 from tributary.plans.enrichment import priced_products_batch
 from tributary.schemas import FEED_RECORD
 from tributary.streaming import publish
+from tributary.streaming.arrivals import BUCKETS_A_PARTITION, ArrivalLog
 from tributary.streaming.jobs import ENRICH_STREAM_SQL, priced_products_stream
 from tributary.streaming.move import enrichment_state_move
 from tributary.streaming.topics import enrich_topics, topic_enrichment_stream
@@ -41,6 +43,18 @@ def test_immediate_rows_do_not_depend_on_a_move(spark, sf001):
     assert_matches(rows.where("match_kind = 'immediate'").drop("match_kind"), sf001, ENRICH_STREAM_SQL)
 
 
+def test_every_partition_gets_equally_many_buckets(spark):
+    for partitions in (3, 12):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            log = ArrivalLog(spark, job_dir(spark, "buckets_test"))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", 8)
+        buckets = spark.createDataFrame([(b,) for b in log.buckets], "bucket int").repartition(partitions, "bucket")
+        counts = buckets.groupBy(F.spark_partition_id()).count().collect()
+        assert [r["count"] for r in counts] == [BUCKETS_A_PARTITION] * partitions
+
+
 def test_job_that_stays_alive_takes_new_files(spark, tmp_path):
     folder, run_id = str(tmp_path), f"live{time.time_ns()}"
     deliver(spark, folder, 0, [("a", "apple", NOW, 1)], [("a", 1.0, NOW, 10)])
