@@ -52,3 +52,16 @@ def test_hash_is_minimal_and_perfect():
     copy = np.zeros(len(doc_id), np.int64)
     sizes, words = build_hash(doc_id, copy)
     assert sorted(slots(sizes, words, doc_id, copy)) == list(range(len(doc_id)))
+
+
+def test_letters_are_encoded_once_whatever_punctuation_follows(definition, monkeypatch):
+    encoder, given = token_store._Encoder(definition), []
+    ids = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda texts, *tokenizer: given.extend(texts) or ids(texts, *tokenizer))
+    words = ["wonder", "wonder.", "wonder,", "wonder!!", "wonder.....", "don't."]
+    encoder.learn([word.encode() for word in words[:4]])
+    assert " ".join(given).split().count("wonder") == 1
+    encoder.learn([word.encode() for word in words[4:]])
+    tokenizer = Tokenizer.from_str(definition)
+    for word in words:
+        assert np.frombuffer(encoder.known[word.encode()], encoder.kind).tolist() == tokenizer.encode(word, add_special_tokens=False).ids

@@ -20,6 +20,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import islice
+from operator import add
 from unicodedata import is_normalized
 
 import numpy as np
@@ -40,6 +41,8 @@ KEYS_PER_PART = 1 << 14
 REMEMBERED_WORDS = 1 << 17
 # Texts whose new words are encoded together.
 GROUP_BYTES = 1 << 20
+# Characters that often follow a word, and how many of them are told from its letters.
+MARKS, MOST_MARKS = b".,;:!?*#$%&", 4
 # Normalisation steps that leave a lower-case word in composed form as it is.
 PLAIN_STEPS = [{"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}]
 
@@ -47,57 +50,82 @@ PLAIN_STEPS = [{"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "patt
 class _Encoder:
     """A tokenizer that remembers the ids of words.
 
-    Most words are lower-case letters, perhaps with a full stop or comma. If the
-    vocabulary marks the ends of words, many of them are encoded in one call,
-    without the normalisation that would not change them."""
+    Most words are lower-case letters, perhaps with punctuation after them. If the
+    vocabulary marks the ends of words, the letters of many of them are encoded in
+    one call, without the normalisation that would not change them, and only once
+    whatever punctuation follows."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[bytes, bytes] = {}
-        special = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
+        added = self.tokenizer.get_added_tokens_decoder()
+        special = [(i, t.content) for i, t in added.items() if t.special]
         self.mark, self.marker = special[0] if special else (None, None)
         rules = json.loads(definition)
         steps = (rules["normalizer"] or {}).get("normalizers", [rules["normalizer"]])
         self.lowers, self.plain = {"type": "Lowercase"} in steps, None
-        if (suffix := rules["model"].get("end_of_word_suffix")) and all(step in PLAIN_STEPS for step in steps):
+        # An added token could take letters and the punctuation after them together.
+        apart = not any(t.content[:1].isalpha() for t in added.values())
+        self.endings: dict[bytes, bytes | None] = {b"": b""}
+        if apart and (suffix := rules["model"].get("end_of_word_suffix")) and all(step in PLAIN_STEPS for step in steps):
             self.plain = Tokenizer.from_str(json.dumps(rules | {"normalizer": None}))
             self.is_end = np.zeros(self.tokenizer.get_vocab_size(), bool)
             self.is_end[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
+    def _ending(self, marks: bytes) -> bytes | None:
+        """The ids of punctuation after letters, or None if the two aren't encoded apart."""
+        if marks not in self.endings:
+            if len(marks) > MOST_MARKS:
+                return None
+            alone, after, letter = self._ids([marks.decode(), "a" + marks.decode(), "a"], self.plain)
+            self.endings[marks] = np.array(alone, self.kind).tobytes() if after == letter + alone else None
+        return self.endings[marks]
+
     def learn(self, words: list[bytes]) -> None:
-        plain, pieces, others = [], [], []
+        plain, letters, endings, others = [], [], [], []
         for word in words:
-            text = word.decode()
-            letters = text[:-1] if text[-1] in ".," else text
-            if self.plain and letters.isalpha() and text == text.lower() and is_normalized("NFC", text):
-                plain.append(word)
-                pieces.append(1 if letters is text else 2)
-            else:
-                others.append(word)
+            stem = word.rstrip(MARKS)
+            if self.plain and ((stem.isalpha() and stem.islower()) or _is_plain(stem.decode())):
+                ending = self.endings.get(marks := word[len(stem):]) or self._ending(marks)
+                if ending is not None:
+                    plain.append(word)
+                    letters.append(stem)
+                    endings.append(ending)
+                    continue
+            others.append(word)
         if plain:
-            ids = np.array(self._ids([b" ".join(plain).decode()], self.plain)[0], self.kind)
-            ends = np.flatnonzero(self.is_end[ids]) + 1
-            if len(ends) == sum(pieces):
-                self._remember(plain, ids, [0, *(last := ends[np.cumsum(pieces) - 1]).tolist()], last.tolist())
+            distinct = set(letters)
+            found = {stem: self.known[stem] for stem in distinct.intersection(self.known)}
+            new = list(distinct.difference(found))
+            ids = np.array(self._ids([b" ".join(new).decode()], self.plain)[0], self.kind)
+            ends = (np.flatnonzero(self.is_end[ids]) + 1).tolist()
+            if len(ends) == len(new):
+                found.update(self._cut(new, ids, [0, *ends], ends))
+                self.known.update(zip(plain, map(add, map(found.__getitem__, letters), endings), strict=True))
             else:
                 others += plain
         texts = [w.decode() for w in others]
         if self.marker and not any(self.marker in t for t in texts):
             ids = np.array(self._ids([f" {self.marker} ".join(texts)])[0], self.kind)
             ends = np.flatnonzero(ids == self.mark)
-            self._remember(others, ids, [0, *(ends + 1).tolist()], [*ends.tolist(), len(ids)])
+            self.known.update(self._cut(others, ids, [0, *(ends + 1).tolist()], [*ends.tolist(), len(ids)]))
         else:
             self.known.update((w, np.array(i, self.kind).tobytes()) for w, i in zip(others, self._ids(texts), strict=True))
 
-    def _remember(self, words: list[bytes], ids: np.ndarray, starts: list[int], ends: list[int]) -> None:
+    def _cut(self, words: list[bytes], ids: np.ndarray, starts: list[int], ends: list[int]) -> Iterator[tuple[bytes, bytes]]:
+        """Each word with its part of ``ids``."""
         raw, width = ids.tobytes(), self.kind.itemsize
-        self.known.update((word, raw[a * width : b * width]) for word, a, b in zip(words, starts, ends))
+        return ((word, raw[a * width : b * width]) for word, a, b in zip(words, starts, ends))
 
     def _ids(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[list[int]]:
         return [e.ids for e in (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)]
 
 
+def _is_plain(text: str) -> bool:
+    return text.isalpha() and text == text.lower() and is_normalized("NFC", text)
+
+
 @lru_cache(maxsize=2)
 def _encoder(definition: str) -> _Encoder:
     return _Encoder(definition)
